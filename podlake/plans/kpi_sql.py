@@ -6,7 +6,7 @@ from podlake.plans.gold_sql import with_star
 from podlake.plans.silver_sql import TODAY
 from podlake.plans.sqlref import cents, half_up_div, scaled
 
-MONTHLY_RECORDING_ACTIVITY_SQL = with_star(f"""
+MONTHLY_RECORDING_ACTIVITY_BODY = f"""
 select d.year, d.month_num, d.month_name, d.year_month, f.recording_type,
   count(distinct f.recording_sk) as total_sessions,
   count(distinct f.host_user_sk) as unique_hosts,
@@ -22,7 +22,9 @@ select d.year, d.month_num, d.month_name, d.year_month, f.recording_type,
   {scaled(half_up_div('sum(' + cents('f.storage_mb') + ')', '1024'), 2, 'decimal(20,2)')}
     as total_storage_gb
 from fact_recording f join dim_date d on d.date_key = f.date_key
-group by all""", "fact_recording", "dim_date")
+group by all"""
+
+MONTHLY_RECORDING_ACTIVITY_SQL = with_star(MONTHLY_RECORDING_ACTIVITY_BODY, "fact_recording", "dim_date")
 
 _HOST_TOTALS = f"""
 select host_user_sk as user_sk, count(distinct recording_sk) as sessions,
@@ -44,7 +46,7 @@ from dim_user u left join ({_HOST_TOTALS}) t on t.user_sk = u.user_sk"""
 
 USER_ENGAGEMENT_SQL = with_star(USER_ENGAGEMENT_BODY, "dim_user", "fact_recording")
 
-MRR_SUMMARY_SQL = with_star(f"""
+MRR_SUMMARY_BODY = f"""
 select plan_type, active_billing_cycle as billing_cycle, plan_tier, country_code,
   count(distinct user_sk) as paying_users,
   cast(sum(current_mrr_usd) as decimal(20,2)) as total_mrr_usd,
@@ -52,7 +54,9 @@ select plan_type, active_billing_cycle as billing_cycle, plan_tier, country_code
           'decimal(20,2)')} as arpu_usd,
   cast(sum(current_mrr_usd) * 12 as decimal(22,2)) as arr_usd_estimate
 from dim_user where plan_status = 'active' and current_mrr_usd > 0
-group by all""", "dim_user")
+group by all"""
+
+MRR_SUMMARY_SQL = with_star(MRR_SUMMARY_BODY, "dim_user")
 
 CHURNED_USERS_SQL = with_star(f"""
 select u.user_sk, u.email, u.display_name, u.plan_tier, u.country_code,
@@ -66,7 +70,7 @@ left join ({USER_ENGAGEMENT_BODY}) e on e.user_sk = s.user_sk
 where not s.is_active and s.end_date >= {TODAY} - interval 90 day
   and s.cancellation_reason is not null""", "stg_subscriptions", "dim_user", "fact_recording")
 
-STUDIO_LEADERBOARD_SQL = with_star(f"""
+STUDIO_LEADERBOARD_BODY = f"""
 select * from (
 select d.studio_sk, d.studio_nk, d.studio_name, d.owner_email, d.owner_name, d.owner_plan_tier,
   d.country_code, cast(coalesce(t.sessions, 0) as bigint) as total_sessions,
@@ -83,4 +87,27 @@ from dim_studio d left join (
   select studio_sk, count(distinct recording_sk) as sessions, sum(duration_minutes) as minutes,
     sum({cents('duration_minutes')}) as minute_cents, count(duration_minutes) as minute_rows,
     sum(storage_mb) as storage, max(started_at) as last_session_at
-  from fact_recording group by 1) t on t.studio_sk = d.studio_sk)""", "dim_studio", "fact_recording")
+  from fact_recording group by 1) t on t.studio_sk = d.studio_sk)"""
+
+STUDIO_LEADERBOARD_SQL = with_star(STUDIO_LEADERBOARD_BODY, "dim_studio", "fact_recording")
+
+KPI_CTES = [
+    ("kpi_monthly_recording_activity", MONTHLY_RECORDING_ACTIVITY_BODY,
+     ("fact_recording", "dim_date")),
+    ("kpi_user_engagement", USER_ENGAGEMENT_BODY, ("dim_user", "fact_recording")),
+    ("kpi_mrr_summary", MRR_SUMMARY_BODY, ("dim_user",)),
+    ("kpi_studio_leaderboard", STUDIO_LEADERBOARD_BODY, ("dim_studio", "fact_recording")),
+]
+
+
+def with_kpis(body: str, star: tuple[str, ...], kpis: tuple[str, ...]) -> str:
+    """A query over star tables and KPI views, all defined inline."""
+    needed = set(star)
+    for name, _sql, deps in KPI_CTES:
+        if name in kpis:
+            needed.update(deps)
+    inner = [(n, s) for n, s, _d in KPI_CTES if n in kpis]
+    kpi_part = ",\n".join(f"{n} as (\n{s}\n)" for n, s in inner)
+    query = with_star(("with " + kpi_part + "\n" + body) if inner else body, *sorted(needed))
+    # with_star prefixes its own "with"; merge the two lists into one.
+    return query.replace(")\nwith ", "),\n", 1) if inner else query
