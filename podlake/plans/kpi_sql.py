@@ -108,6 +108,4 @@ def with_kpis(body: str, star: tuple[str, ...], kpis: tuple[str, ...]) -> str:
             needed.update(deps)
     inner = [(n, s) for n, s, _d in KPI_CTES if n in kpis]
     kpi_part = ",\n".join(f"{n} as (\n{s}\n)" for n, s in inner)
-    query = with_star(("with " + kpi_part + "\n" + body) if inner else body, *sorted(needed))
-    # with_star prefixes its own "with"; merge the two lists into one.
-    return query.replace(")\nwith ", "),\n", 1) if inner else query
+    return with_star(("with " + kpi_part + "\n" + body) if inner else body, *sorted(needed))

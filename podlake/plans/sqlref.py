@@ -79,4 +79,8 @@ def compose(ctes: list[tuple[str, str]], body: str) -> str:
     """A standalone query: ``with name as (sql), ... body``."""
     if not ctes:
         return body
-    return "with " + ",\n".join(f"{n} as (\n{s}\n)" for n, s in ctes) + "\n" + body
+    head = "with " + ",\n".join(f"{n} as (\n{s}\n)" for n, s in ctes)
+    stripped = body.lstrip()
+    if stripped.lower().startswith("with "):
+        return head + ",\n" + stripped[5:]
+    return head + "\n" + body
