@@ -49,6 +49,10 @@ class TableStore:
             latest = []
         self._current = {r.table_name: (r.version, r.path) for r in latest}
 
+    def names(self) -> list[str]:
+        """Names of the committed tables."""
+        return sorted(self._current)
+
     def exists(self, name: str) -> bool:
         return name in self._current
 
