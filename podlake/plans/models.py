@@ -97,6 +97,34 @@ KPI_VIEWS = ("kpi_monthly_recording_activity", "kpi_user_engagement", "kpi_mrr_s
              "kpi_churned_users", "kpi_studio_leaderboard")
 
 
+class CheckpointedModels(Models):
+    """Models whose tables are each materialised once, on first use.
+
+    For jobs that read many tables of the graph (the data-test suite): every
+    table is computed once and checkpointed into the session's checkpoint
+    folder, instead of being recomputed inside every test's plan.
+    """
+
+
+MODEL_TABLES = ("stg_users", "stg_studios", "stg_recordings", "stg_participants",
+                "stg_subscriptions", "dim_date", "dim_user", "dim_studio", "fact_recording",
+                *KPI_VIEWS)
+
+
+def _checkpointed(name: str) -> cached_property:
+    def table(self) -> DataFrame:
+        return getattr(Models, name).func(self).checkpoint(eager=True)
+
+    table.__name__ = name
+    prop = cached_property(table)
+    prop.__set_name__(CheckpointedModels, name)
+    return prop
+
+
+for _name in MODEL_TABLES:
+    setattr(CheckpointedModels, _name, _checkpointed(_name))
+
+
 class StoredModels(Models):
     """Models whose silver, dimension and fact tables are read from a table store."""
 

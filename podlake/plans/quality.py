@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podlake.operators.checks import Rule, duplicate_values, orphan_values, run_rules
-from podlake.plans.models import Models
+from podlake.plans.models import CheckpointedModels, Models
 
 # Documented enumeration values.
 PLANS = ("free", "standard", "pro", "business", "enterprise", "unknown")
@@ -286,4 +286,4 @@ def check_zero_paid_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole data-test suite over a build, one pass/fail line per rule."""
-    return quality_report(tables_of(Models.from_source(spark, source_dir)))
+    return quality_report(tables_of(CheckpointedModels.from_source(spark, source_dir)))
