@@ -37,11 +37,19 @@ def is_timestamp_text(c: Column | str) -> Column:
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """Text to ``timestamp_ntz``; NULL when not in the accepted form or impossible."""
+    """Text to ``timestamp_ntz``; NULL when not in the accepted form or impossible.
+
+    One regular-expression test validates the form; the zone suffix is then
+    cut by position and the ``T`` separator replaced, which is much cheaper
+    than extracting groups with further regular expressions.
+    """
     text = F.trim(_col(c))
-    day = F.regexp_extract(text, TIMESTAMP_FORM, 1)
-    clock = F.regexp_extract(text, TIMESTAMP_FORM, 2)
-    canonical = F.when(clock == "", day).otherwise(F.concat(day, F.lit(" "), clock))
+    n = F.length(text)
+    zone_sign = F.substring(text, -6, 1)
+    no_zone = (F.when(text.endswith("Z"), text.substr(F.lit(1), n - 1))
+               .when((n > 19) & zone_sign.isin("+", "-"), text.substr(F.lit(1), n - 6))
+               .otherwise(text))
+    canonical = F.translate(no_zone, "T", " ")
     return F.when(text.rlike(TIMESTAMP_FORM), canonical.try_cast("timestamp_ntz"))
 
 

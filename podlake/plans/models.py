@@ -100,15 +100,16 @@ KPI_VIEWS = ("kpi_monthly_recording_activity", "kpi_user_engagement", "kpi_mrr_s
 class CheckpointedModels(Models):
     """Models whose tables are each materialised once, on first use.
 
-    For jobs that read many tables of the graph (the data-test suite): every
-    table is computed once and checkpointed into the session's checkpoint
-    folder, instead of being recomputed inside every test's plan.
+    For jobs whose plans read most tables several times (the full data-test
+    suite): each silver, dimension and fact table is computed
+    once and checkpointed into the session's checkpoint folder, like a stored
+    warehouse table, instead of being recomputed from the landing tables inside
+    every branch. KPI views stay lazy over those tables.
     """
 
 
 MODEL_TABLES = ("stg_users", "stg_studios", "stg_recordings", "stg_participants",
-                "stg_subscriptions", "dim_date", "dim_user", "dim_studio", "fact_recording",
-                *KPI_VIEWS)
+                "stg_subscriptions", "dim_date", "dim_user", "dim_studio", "fact_recording")
 
 
 def _checkpointed(name: str) -> cached_property:
