@@ -21,12 +21,13 @@ def _range_count(df: DataFrame) -> int:
     return max(1, int(conf))
 
 
-def competition_rank(df: DataFrame, metric: str, rank_col: str,
-                     rank_type: str = "int") -> DataFrame:
-    """Add ``rank_col`` = 1 + number of rows whose ``metric`` is strictly larger.
+def rank_lookup(df: DataFrame, metric: str, rank_col: str, rank_type: str = "int") -> DataFrame:
+    """(metric value, rank): rank = 1 + number of rows whose metric is strictly larger.
 
-    Ties share a rank and leave gaps, like ``rank()`` ordered descending. Rows
-    with a NULL metric get a NULL rank.
+    Works on the distinct values only. Values are range-partitioned in
+    descending order, a running count is taken inside each range, and each
+    range is offset by the rows of the ranges above it (one row per range, so
+    that table is bounded by the partition count and broadcast).
     """
     counts = df.where(F.col(metric).isNotNull()).groupBy(metric).agg(F.count(F.lit(1)).alias("_n"))
     ranged = (counts.repartitionByRange(_range_count(df), F.col(metric).desc())
@@ -38,10 +39,19 @@ def competition_rank(df: DataFrame, metric: str, rank_col: str,
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_range_rows").over(before), F.lit(0))
                            .alias("_offset"))
-    ranks = (local.join(F.broadcast(offsets), "_range")
-             .select(metric, (F.col("_offset") + F.col("_above_in_range") + 1)
-                     .cast(rank_type).alias(rank_col)))
-    return df.join(ranks, on=metric, how="left")
+    return (local.join(F.broadcast(offsets), "_range")
+            .select(metric, (F.col("_offset") + F.col("_above_in_range") + 1)
+                    .cast(rank_type).alias(rank_col)))
+
+
+def competition_rank(df: DataFrame, metric: str, rank_col: str,
+                     rank_type: str = "int") -> DataFrame:
+    """Add ``rank_col`` = 1 + number of rows whose ``metric`` is strictly larger.
+
+    Ties share a rank and leave gaps, like ``rank()`` ordered descending. Rows
+    with a NULL metric get a NULL rank.
+    """
+    return df.join(rank_lookup(df, metric, rank_col, rank_type), on=metric, how="left")
 
 
 def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],

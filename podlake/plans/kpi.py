@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podlake.operators.ranking import competition_rank
+from podlake.operators.ranking import rank_lookup
 from podlake.plans.silver import today
 
 CHURN_WINDOW_DAYS = 90
@@ -147,8 +147,9 @@ def studio_leaderboard(dim_studio_df: DataFrame, fact: DataFrame) -> DataFrame:
                      .alias("total_storage_mb"),
                      "last_session_at")
              .withColumn("total_storage_gb", gigabytes(F.col("total_storage_mb"))))
-    board = competition_rank(board, "total_sessions", "rank_by_sessions")
-    board = competition_rank(board, "total_storage_mb", "rank_by_storage")
+    # Both rank lookups are computed from the board and joined back once each.
+    board = (board.join(rank_lookup(board, "total_sessions", "rank_by_sessions"), "total_sessions", "left")
+             .join(rank_lookup(board, "total_storage_mb", "rank_by_storage"), "total_storage_mb", "left"))
     return board.select("studio_sk", "studio_nk", "studio_name", "owner_email", "owner_name",
                         "owner_plan_tier", "country_code", "total_sessions", "total_minutes",
                         "avg_session_minutes", "total_storage_mb", "total_storage_gb",
