@@ -11,7 +11,8 @@ those per-load summaries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,40 @@ def history_versions(df: DataFrame, key: str, updated_at: Column, load_time: str
             .drop("_updated"))
 
 
+def append_versions(history: DataFrame | None, landed: DataFrame, key: str, updated_at: Column,
+                    history_key: str, to_history: Callable[[DataFrame], DataFrame],
+                    mark: dt.datetime | None) -> DataFrame:
+    """Append the versions opened by rows landed after ``mark`` and close the ones they supersede.
+
+    Each account's open version is carried into the replay as a row landed at
+    the mark with its update time, so a new row opens a version only if it is
+    later than the open one, exactly as a replay of the whole history would.
+    ``to_history`` turns raw rows into history columns (without the interval
+    columns); ``history_key`` names the raw key in the history table.
+    """
+    if history is None or mark is None:
+        return to_history(history_versions(landed, key, updated_at))
+    fresh = (landed.where(F.col("_loaded_at") > F.lit(mark))
+             .withColumn("_updated_in", updated_at).withColumn("_carried", F.lit(False)))
+    open_rows = history.where(F.col("is_current")).select(
+        F.col(history_key).alias(key), F.col("valid_from").alias("_updated_in"))
+    carried = open_rows.select(
+        key, *[F.lit(None).cast(f.dataType).alias(f.name) for f in landed.schema.fields
+               if f.name not in (key, "_loaded_at")],
+        F.lit(mark).cast("timestamp_ntz").alias("_loaded_at"), "_updated_in",
+        F.lit(True).alias("_carried")).select(*fresh.columns)
+    replay = history_versions(fresh.unionByName(carried), key, F.col("_updated_in"))
+    closes = replay.where(F.col("_carried") & F.col("valid_to").isNotNull()).select(
+        F.col(key).alias(history_key), F.col("valid_to").alias("_close_at"))
+    closed = (history.join(closes, history_key, "left")
+              .withColumn("valid_to", F.when(F.col("is_current") & F.col("_close_at").isNotNull(),
+                                             F.col("_close_at")).otherwise(F.col("valid_to")))
+              .withColumn("is_current", F.col("valid_to").isNull())
+              .select(*history.columns))
+    opened = to_history(replay.where(~F.col("_carried")).drop("_carried", "_updated_in"))
+    return closed.unionByName(opened.select(*closed.columns))
+
+
 def apply_snapshot(history: DataFrame, candidates: DataFrame, key: str,
                    updated_col: str = "updated_at") -> DataFrame:
     """Merge one load's candidate rows into an existing history table.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podlake.functions import blank_to_null, enum_text, parse_timestamp, surrogate_key, title_case
-from podlake.operators.scd2 import history_versions
+from podlake.operators.scd2 import append_versions
 from podlake.plans.kpi import host_totals
 from podlake.plans.models import Models
 from podlake.plans.silver import business_time
@@ -150,9 +150,8 @@ def subscription_overlaps(stg_subscriptions: DataFrame) -> DataFrame:
         (F.datediff(overlap_end, F.col("b_start")) + 1).cast("int").alias("overlap_days"))
 
 
-def snapshot_users_scd2(raw_users: DataFrame) -> DataFrame:
-    """Full account history: one row per version with its validity interval."""
-    versions = history_versions(raw_users, "raw_id", business_time("raw_users"))
+def user_history_columns(versions: DataFrame) -> DataFrame:
+    """History rows of account versions, cleaned like the account table."""
     return versions.select(
         surrogate_key("raw_id").alias("user_sk"),
         F.col("raw_id").alias("user_nk"),
@@ -165,6 +164,17 @@ def snapshot_users_scd2(raw_users: DataFrame) -> DataFrame:
         "valid_from", "valid_to", "is_current")
 
 
+def snapshot_users_scd2(raw_users: DataFrame, history: DataFrame | None = None,
+                        mark: dt.datetime | None = None) -> DataFrame:
+    """Account history as validity intervals.
+
+    With no stored history this replays every landed row; with one, only rows
+    landed after ``mark`` are replayed against the open versions.
+    """
+    return append_versions(history, raw_users, "raw_id", business_time("raw_users"), "user_nk",
+                           user_history_columns, mark)
+
+
 def plan_direction(old: Column, new: Column) -> Column:
     """upgrade / downgrade between listed plans, ``other`` for anything unlisted."""
     rank = F.create_map(*[x for i, p in enumerate(PLAN_ORDER) for x in (F.lit(p), F.lit(i))])

@@ -102,3 +102,15 @@ def test_landing_stream_lands_every_row_once(spark, scratch):
     got = spark.read.schema(raw_schema("raw_recordings")).parquet(bronze)
     want = spark.read.schema(raw_schema("raw_recordings")).parquet(f"{source}/raw_recordings.parquet")
     assert collect_rows(got)[1] == collect_rows(want)[1]
+
+
+def test_history_appended_after_a_split_equals_a_full_replay(spark):
+    from podlake.plans.revenue import snapshot_users_scd2
+    from podlake.sources.raw import read_landing
+
+    users = read_landing(spark, data_dir("odd")).users
+    full = snapshot_users_scd2(users)
+    for split in (dt.datetime(2022, 1, 1), dt.datetime(2025, 1, 1)):
+        first = snapshot_users_scd2(users.where(F.col("_loaded_at") <= F.lit(split))).checkpoint(eager=True)
+        appended = snapshot_users_scd2(users, first, split)
+        assert collect_rows(appended)[1] == collect_rows(full)[1]
