@@ -83,3 +83,26 @@ def test_seconds_truncate_to_whole_seconds_first(spark):
 def test_minutes_round_half_up(spark):
     got = _one(spark, [13, 599, -13, None], half_up_minutes, "bigint")
     assert got == [Decimal("0.22"), Decimal("9.98"), Decimal("-0.22"), None]
+
+
+def test_seed_loads_with_declared_types(spark, scratch):
+    import os
+
+    from podlake.sources.calendar import date_spine, load_seed
+
+    path = os.path.join(scratch, "calendar.csv")
+    date_spine(spark).limit(3).coalesce(1).write.option("header", True).csv(path)
+    seed = load_seed(spark, path, {"date_key": "int", "date_value": "date", "is_weekend": "boolean"})
+    types = dict(seed.dtypes)
+    assert (types["date_key"], types["date_value"], types["is_weekend"]) == ("int", "date", "boolean")
+    assert seed.count() == 3
+
+
+def test_calendar_has_4018_days_with_iso_weeks(spark):
+    from podlake.sources.calendar import date_spine
+
+    cal = date_spine(spark)
+    assert cal.count() == 4018
+    first = cal.orderBy("date_key").first()
+    assert (first.date_key, first.day_of_week, first.week_num, first.month_name, first.year_month) == \
+        (20200101, 3, 1, "January", "2020-01")
