@@ -39,5 +39,5 @@ def date_spine(spark: SparkSession, start: dt.date = CALENDAR_START,
 def load_seed(spark: SparkSession, path: str, column_types: dict[str, str]) -> DataFrame:
     """Load a seed CSV with a header and fixed column types (no inference)."""
     df = spark.read.option("header", True).csv(path)
-    return df.select([F.col(c).try_cast(t).alias(c) if c in column_types else F.col(c)
-                      for c in df.columns])
+    return df.select([F.col(c).try_cast(column_types[c]).alias(c) if c in column_types
+                      else F.col(c) for c in df.columns])
