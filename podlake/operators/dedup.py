@@ -47,17 +47,3 @@ def latest_per_key(df: DataFrame, key: str, business_time: Column | None = None,
     return grouped.select(*cols).select(*df.columns, *(
         [BUSINESS_TIME] if with_business_time and business_time is not None else []),
         *(["version_count"] if with_count else []))
-
-
-def newest_first(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
-                 ) -> DataFrame:
-    """Top one per group by an explicit ordering, using a window.
-
-    For orderings that cannot be written as a struct maximum (mixed NULL
-    placement). Spark plans this with a group limit before the shuffle.
-    """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return (df.withColumn("_pos", F.row_number().over(w))
-            .where(F.col("_pos") == 1).drop("_pos"))

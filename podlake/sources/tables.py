@@ -72,7 +72,3 @@ class TableStore:
          .coalesce(1).write.mode("append").parquet(self.manifest_path))
         self._current[name] = (version, path)
         return self.spark.read.parquet(path)
-
-    def checkpointed(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` and read it back, cutting the lineage of long plans."""
-        return self.write(name, df)
