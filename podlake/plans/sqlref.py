@@ -50,9 +50,14 @@ def enum(x: str, default: str = "unknown") -> str:
     return f"lower(coalesce({x}, '{default}'))"
 
 
+def unicode_lower(x: str) -> str:
+    """Lower case with the Greek final-sigma rule (a word-final capital sigma becomes ς)."""
+    return f"regexp_replace(lower({x}), '(\\p{{L}})σ([^\\p{{L}}]|$)', '\\1ς\\2', 'g')"
+
+
 def title(x: str) -> str:
     return (f"(case when {blank(x)} is not null then array_to_string(list_transform("
-            f"regexp_extract_all(lower(trim({x})), '{TITLE_PIECES}'), "
+            f"regexp_extract_all({unicode_lower(f'trim({x})')}, '{TITLE_PIECES}'), "
             f"lambda p: upper(left(p, 1)) || substr(p, 2)), '') end)")
 
 
