@@ -210,7 +210,7 @@ def inactive_paying_users(engagement: DataFrame, dim_user_df: DataFrame,
 
 def duplicate_user_emails(users: DataFrame) -> DataFrame:
     """Email addresses held by two or more accounts, with the accounts' ids."""
-    has_text = F.regexp_replace(F.col("email"), r"^\s+|\s+$", "") != ""
+    has_text = F.regexp_replace(F.col("email"), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "") != ""
     return (users.where(F.col("email").isNotNull() & has_text)
             .groupBy("email")
             .agg(F.count(F.lit(1)).alias("accounts"),

@@ -106,7 +106,7 @@ where d.plan_status = 'active' and e.current_mrr_usd > 0
 DUPLICATE_USER_EMAILS_SQL = with_star("""
 select email, count(*) as accounts, list_sort(list(user_nk)) as user_nks
 from stg_users
-where email is not null and regexp_replace(email, '^\\s+|\\s+$', '', 'g') <> ''
+where email is not null and regexp_replace(email, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') <> ''
 group by email having count(*) >= 2""", "stg_users")
 
 GUEST_CONVERSION_SQL = with_star("""
