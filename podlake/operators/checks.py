@@ -4,7 +4,7 @@
 row-level rules of a table (not-NULL, accepted values, ranges) become
 conditional counts of one aggregation, while uniqueness and relationship
 rules are one grouped count each. Only the report, one row per rule, reaches
-the driver.
+the Spark driver.
 """
 
 from __future__ import annotations

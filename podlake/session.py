@@ -47,18 +47,31 @@ def parse_clock(value: str | dt.datetime) -> dt.datetime:
     return dt.datetime.fromisoformat(value.strip().replace("T", " "))
 
 
+# Run clocks already derived in this process, keyed by plan and landed files.
+_CLOCKS: dict[tuple, dt.datetime] = {}
+
+
 def run_clock(spark: SparkSession, *landing: DataFrame) -> dt.datetime:
     """The run clock of a nightly build.
 
     ``podlake.as_of`` in the session wins. Otherwise the build runs as of the
     midnight that closes the newest landed day across the given landing tables,
-    so a rerun over the same files always gives the same answer.
+    so a rerun over the same files always gives the same answer. The derived
+    clock is remembered per set of landed files, so jobs over the same files
+    scan the load times once; a newly landed file gives a new key.
     """
     configured = spark.conf.get(RUN_CLOCK_CONF, None)
     if configured:
         return parse_clock(configured)
     if not landing:
         return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    key = tuple((df.semanticHash(), tuple(sorted(df.inputFiles()))) for df in landing)
+    if key not in _CLOCKS:
+        _CLOCKS[key] = _newest_load_midnight(landing)
+    return _CLOCKS[key]
+
+
+def _newest_load_midnight(landing) -> dt.datetime:
     loads = None
     for df in landing:
         part = df.select(F.col("_loaded_at").alias("t"))
