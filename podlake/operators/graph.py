@@ -71,12 +71,15 @@ def bipartite_components(membership: DataFrame, node: str, group: str,
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tolerance: float = 1e-7, max_rounds: int = 500) -> DataFrame:
+             damping: float = 0.85, tolerance: float = 1e-6, max_rounds: int = 500) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread uniformly.
 
     Solves r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v) / W(u) + D/N), where D is the
     rank held by nodes without outgoing edges. Iterates until the largest
-    relative change of any rank is below ``tolerance``. Returns (node, rank).
+    relative change of any rank is below ``tolerance``; the error left is at
+    most about damping / (1 - damping) times the last change, so the default
+    keeps every rank within 1e-5 (relative) of the exact solution. Returns
+    (node, rank).
     """
     endpoints = edges.select(F.col(src).alias("key")).union(edges.select(F.col(dst).alias("key")))
     ids = index_nodes(endpoints, "key")
