@@ -100,10 +100,48 @@ def title_case(c: Column | str) -> Column:
     return F.when(text.isNotNull(), F.array_join(capitalised, ""))
 
 
+_EPOCH_DAY = "1970-01-01"
+
+
+def _epoch_days(c: Column) -> Column:
+    return F.datediff(F.to_date(c), F.lit(_EPOCH_DAY).cast("date")).cast("bigint")
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds since 1970 of a ``timestamp_ntz``, from its fields.
+
+    Built from the date, hour, minute and second fields, so no session time
+    zone (and no daylight-saving gap) is involved.
+    """
+    c = _col(ts)
+    return (_epoch_days(c) * 86400 + F.hour(c).cast("bigint") * 3600
+            + F.minute(c).cast("bigint") * 60 + F.second(c).cast("bigint"))
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970 of a ``timestamp_ntz``, from its fields (no time zone)."""
+    c = _col(ts)
+    fraction = (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+    return (_epoch_days(c) * 86_400_000_000 + F.hour(c).cast("bigint") * 3_600_000_000
+            + F.minute(c).cast("bigint") * 60_000_000 + fraction)
+
+
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds elapsed from ``start`` to ``end`` (floor of the exact difference)."""
+    diff = epoch_micros(end) - epoch_micros(start)
+    return ((diff - F.pmod(diff, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end`` after truncating both to the second."""
-    return F.timestamp_diff("SECOND", F.date_trunc("second", _col(start)),
-                            F.date_trunc("second", _col(end))).cast("bigint")
+    return (epoch_seconds(end) - epoch_seconds(start)).cast("bigint")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """A ``timestamp_ntz`` truncated to the hour, independent of the session time zone."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0))
 
 
 def half_up_minutes(seconds: Column | str) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from podlake.functions.parsing import elapsed_seconds, hour_start
 from podlake.operators.ranking import competition_rank, top_n_per_group
 from podlake.plans.models import Models
 
@@ -93,9 +94,9 @@ def concurrent_recordings_peak(fact: DataFrame) -> DataFrame:
     s = (fact.where(F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
                     & (F.col("ended_at") > F.col("started_at")))
          .select("started_at", "ended_at"))
-    last_hour = F.date_trunc("hour", F.col("ended_at") - F.expr("INTERVAL 1 MICROSECOND"))
+    last_hour = hour_start(F.col("ended_at") - F.expr("INTERVAL 1 MICROSECOND"))
     hours = s.select("started_at", "ended_at", F.explode(F.sequence(
-        F.date_trunc("hour", "started_at"), last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+        hour_start("started_at"), last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
     per_hour = hours.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("sessions_overlapping"),
         F.count_if(F.col("started_at") < F.col("hour_start")).alias("level_at_start"))
@@ -222,8 +223,7 @@ def host_session_gaps(fact: DataFrame) -> DataFrame:
                     F.coalesce("prev_sk", F.col("carry.recording_sk")).alias("previous_recording_sk"),
                     F.coalesce("prev_at", F.col("carry.started_at")).alias("previous_started_at")))
     return (gaps.where(F.col("previous_recording_sk").isNotNull())
-            .withColumn("gap_seconds", F.timestamp_diff("SECOND", F.col("previous_started_at"),
-                                                        F.col("started_at")).cast("bigint")))
+            .withColumn("gap_seconds", elapsed_seconds("previous_started_at", "started_at")))
 
 
 def recording_storage_rank(fact: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from podlake.functions import surrogate_key
+from podlake.functions.parsing import hour_start
 from podlake.operators.dedup import BUSINESS_TIME
 from podlake.operators.merge import merge_upsert
 from podlake.plans import gold, kpi, silver
@@ -128,7 +129,7 @@ def refresh_monthly_kpi(store: TableStore, as_of: dt.datetime):
 
 def load_volume_partials(stream: DataFrame, table: str) -> DataFrame:
     return stream.select(F.lit(table).alias("table_name"),
-                         F.date_trunc("hour", "_loaded_at").alias("load_hour"),
+                         hour_start("_loaded_at").alias("load_hour"),
                          "raw_id", "_filename")
 
 
