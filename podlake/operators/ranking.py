@@ -44,6 +44,29 @@ def rank_lookup(df: DataFrame, metric: str, rank_col: str, rank_type: str = "int
                     .cast(rank_type).alias(rank_col)))
 
 
+def running_counts(counts: DataFrame, group: str, value: str, n_col: str = "n",
+                   out_col: str = "cum") -> DataFrame:
+    """Add ``out_col`` = sum of ``n_col`` over rows of the same group with a value <= this one.
+
+    ``counts`` has one row per (group, value). Rows are range-partitioned by
+    (group, value), summed inside each range, and offset by the group's rows in
+    earlier ranges (one row per range and group), so a group holding most of
+    the rows is still spread over many tasks.
+    """
+    ranged = (counts.repartitionByRange(_range_count(counts), F.col(group), F.col(value))
+              .withColumn("_range", F.spark_partition_id()))
+    within = Window.partitionBy("_range", group).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_in_range", F.sum(n_col).over(within))
+    sizes = local.groupBy("_range", group).agg(F.sum(n_col).alias("_range_rows"))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", group,
+                           F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, ["_range", group])
+            .withColumn(out_col, F.col("_offset") + F.col("_in_range"))
+            .drop("_range", "_in_range", "_offset"))
+
+
 def competition_rank(df: DataFrame, metric: str, rank_col: str,
                      rank_type: str = "int") -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows whose ``metric`` is strictly larger.

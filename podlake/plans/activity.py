@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podlake.functions.parsing import elapsed_seconds, hour_start
-from podlake.operators.ranking import competition_rank, top_n_per_group
+from podlake.operators.ranking import competition_rank, running_counts, top_n_per_group
 from podlake.plans.models import Models
 
 EPOCH = "1970-01-01 00:00:00"
@@ -181,16 +181,14 @@ PERCENTILES = (50, 90, 99)
 def duration_percentiles_by_type(fact: DataFrame) -> DataFrame:
     """Exact nearest-rank duration percentiles per recording type.
 
-    Works on (type, duration) counts: the cumulative count per type is a
-    window over distinct durations, not over sessions.
+    Works on (type, duration) counts; the cumulative count per type is taken
+    over those distinct values with range partitioning, so a type holding most
+    sessions is not ranked in a single task.
     """
     values = (fact.where(F.col("duration_seconds").isNotNull())
               .groupBy("recording_type", "duration_seconds").agg(F.count(F.lit(1)).alias("n")))
-    by_type = Window.partitionBy("recording_type")
-    upto = by_type.orderBy("duration_seconds").rowsBetween(Window.unboundedPreceding,
-                                                          Window.currentRow)
-    cum = (values.withColumn("cum", F.sum("n").over(upto))
-           .withColumn("sessions", F.sum("n").over(by_type)))
+    totals = values.groupBy("recording_type").agg(F.sum("n").alias("sessions"))
+    cum = running_counts(values, "recording_type", "duration_seconds").join(totals, "recording_type")
     aggs = [F.first("sessions").alias("sessions"), F.min("duration_seconds").alias("min_seconds")]
     for q in PERCENTILES:
         reached = F.col("cum") * 100 >= F.col("sessions") * q
