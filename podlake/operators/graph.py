@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise one round into the checkpoint folder, dropping its lineage.
 
-    Unpersisting a cached round would make Spark re-plan the rounds cached on
-    top of it, so rounds are checkpointed instead of cached.
+    The round is cached while it is checkpointed, so writing the checkpoint
+    reads the cached rows instead of computing the round a second time; the
+    checkpointed result no longer depends on the cache, which is released.
+    Rounds are not kept cached: unpersisting a cached round would make Spark
+    re-plan the rounds cached on top of it.
     """
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def index_nodes(keys: DataFrame, key: str) -> DataFrame:
