@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podlake.session import materialise
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise one round into the checkpoint folder, dropping its lineage.
@@ -22,10 +24,7 @@ def _cut(df: DataFrame) -> DataFrame:
     Rounds are not kept cached: unpersisting a cached round would make Spark
     re-plan the rounds cached on top of it.
     """
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    return materialise(df)
 
 
 def index_nodes(keys: DataFrame, key: str) -> DataFrame:
@@ -37,7 +36,7 @@ def index_nodes(keys: DataFrame, key: str) -> DataFrame:
     """
     return (keys.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key)
             .withColumn("nid", F.monotonically_increasing_id())
-            .checkpoint(eager=True))
+            .transform(materialise))
 
 
 def bipartite_components(membership: DataFrame, node: str, group: str,

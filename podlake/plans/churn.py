@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from podlake.plans.models import Models
 from podlake.plans.silver import today
+from podlake.session import materialise
 
 HOLDOUT_SUFFIXES = ("c", "d", "e", "f")
 CATEGORICAL = ("plan_type", "plan_tier", "plan_status", "country_code")
@@ -70,7 +71,7 @@ def churn_risk_scores(dim_user_df: DataFrame, engagement: DataFrame, stg_subscri
                       as_of: dt.datetime) -> DataFrame:
     """Churn score in [0, 1] for every subscribed account, trained outside the holdout."""
     population = _features(churn_population(dim_user_df, engagement, stg_subscriptions, as_of))
-    population = population.checkpoint(eager=True)
+    population = materialise(population)
     model = churn_pipeline().fit(population.where(~F.col("is_holdout")))
     scored = model.transform(population)
     return scored.select("user_sk", "label", "is_holdout",

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from podlake.plans import gold, kpi, silver
-from podlake.session import run_clock
+from podlake.session import materialise, run_clock
 from podlake.sources.calendar import date_spine
 from podlake.sources.raw import Landing, read_landing
 
@@ -114,7 +114,7 @@ MODEL_TABLES = ("stg_users", "stg_studios", "stg_recordings", "stg_participants"
 
 def _checkpointed(name: str) -> cached_property:
     def table(self) -> DataFrame:
-        return getattr(Models, name).func(self).checkpoint(eager=True)
+        return materialise(getattr(Models, name).func(self))
 
     table.__name__ = name
     prop = cached_property(table)

@@ -103,3 +103,16 @@ def fresh_run_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared folder for one run of a job."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_folder(spark).rstrip('/')}/podlake/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the checkpoint folder, cutting its lineage.
+
+    The rows are cached while the checkpoint is written, so they are computed
+    once; the checkpointed result does not depend on the cache, which is then
+    released.
+    """
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
