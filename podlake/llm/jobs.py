@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podlake.llm import line_frequency, line_runs, mixture, near_duplicates, packed_ids, pieces, topk
+from podlake.llm import line_frequency, line_runs, mixture, near_duplicates, packed_ids, pieces, repeated_bytes, topk
 from podlake.session import fresh_run_folder
 
 
@@ -61,6 +61,11 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_runs.remove_repeated_runs(_documents(spark, folder)).select("doc_id", "n_lines", "n_removed", "text")
 
 
+def distinct_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once all strings of 400 bytes that repeat in the corpus are gone."""
+    return repeated_bytes.remove_repeated_bytes(_documents(spark, folder)).drop("kept")
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix with weighted sources."""
     return mixture.mix_sources(_documents(spark, folder)).select(
