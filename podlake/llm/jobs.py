@@ -13,7 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podlake.llm import line_frequency, line_runs, mixture, near_duplicates, packed_ids, pieces, repeated_bytes, topk
+from podlake.llm import (cross_entropy, line_frequency, line_runs, mixture, near_duplicates, packed_ids, passages,
+                         pieces, repeated_bytes, topk)
 from podlake.session import fresh_run_folder
 
 
@@ -43,11 +44,23 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "removed_words")
 
 
+def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document resembles those labelled as good than the corpus at large."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    good = labels.where("quality = 1 and toxic = 0")
+    return cross_entropy.score_documents(_documents(spark, folder), good)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, named by its smallest document."""
     return near_duplicates.near_duplicate_groups(_documents(spark, folder))
 
 
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of other documents."""
+    return passages.shared_passages(_documents(spark, folder))
+
+
 def packed_corpus(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Pack every document's token ids into files, and index the documents from those files."""
     path = fresh_run_folder(spark, "packed-ids")
