@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from podlake.llm.near_duplicates import mixed
 from podlake.llm.suffixes import repeated_starts
+from podlake.llm.texts import stored
 from podlake.llm.wordcodes import text_slices
 from podlake.session import materialise
 
@@ -103,14 +104,14 @@ def repeated_snippets(docs: DataFrame, length: int) -> DataFrame:
             for part in text_slices(batch, "text", SLICE_BYTES):
                 yield _snippets(part, length)
 
-    runs = rows.mapInArrow(cut, "key long, snippet long, doc long, start int, n int, loops boolean")
-    place = F.struct("doc", "start", "n")
-    kinds = runs.groupBy("key", "snippet").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("first"),
-                                             F.max("loops").alias("loops"))
-    shared = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("times").alias("most"),
-                                       F.max("loops").alias("any_loops")).where("kinds > 1 or most > 1 or any_loops")
-    kinds = materialise(kinds.join(shared.select("key", "kinds"), "key").select(
-        "key", "snippet", "times", "first.*", (F.col("loops") | (F.col("kinds") > 1)).alias("open")))
+    runs = stored(rows.mapInArrow(cut, "key long, snippet long, doc long, start int, n int, loops boolean"), "snippets")
+    met = runs.groupBy("key").agg(F.count(F.lit(1)).alias("places"), F.max("loops").alias("any")).where("places > 1 or any")
+    runs = stored(runs.join(met.select("key"), "key"), "meeting-snippets")
+    kinds = runs.groupBy("key", "snippet").agg(
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "start", "n")).alias("first"), F.max("loops").alias("loops"))
+    mixed_keys = runs.groupBy("key").agg(F.min("snippet").alias("low"), F.max("snippet").alias("high")).where("low < high")
+    kinds = materialise(kinds.join(mixed_keys, "key", "left").select(
+        "key", "snippet", "times", "first.*", (F.col("loops") | F.col("low").isNotNull()).alias("open")))
 
     # snippets that share a key or loop: fetch their bytes, and sort each shard's suffixes
     wanted = kinds.where("open").groupBy("doc").agg(F.collect_list(F.struct("key", "snippet", "start", "n")).alias("parts"))
