@@ -19,8 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIMESTAMP_FORM = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-                  r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$")
-NUMBER_FORM = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+                  r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
+NUMBER_FORM = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Characters after which a title-cased word starts: white space and ASCII
 # punctuation other than the apostrophe (so "o'neil" stays one word).
@@ -91,12 +91,14 @@ def title_case(c: Column | str) -> Column:
 
     Every character is lower-cased, then a character is upper-cased when it
     starts the text or follows white space or ASCII punctuation other than the
-    apostrophe: ``mary-jane o'NEIL j.r.`` gives ``Mary-Jane O'neil J.R.``.
+    apostrophe: ``mary-jane o'NEIL j.r.`` gives ``Mary-Jane O'neil J.R.``. A letter
+    whose upper case is more than one letter (``ß``) stays as it is.
     """
     text = F.lower(blank_to_null(c))
     pieces = F.split(text, _WORD_BREAK)
-    capitalised = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)))
+    first = lambda p: F.substring(p, 1, 1)
+    initial = lambda p: F.when(F.length(F.upper(first(p))) == 1, F.upper(first(p))).otherwise(first(p))
+    capitalised = F.transform(pieces, lambda p: F.concat(initial(p), F.substring(p, 2, 1 << 30)))
     return F.when(text.isNotNull(), F.array_join(capitalised, ""))
 
 

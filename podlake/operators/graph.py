@@ -39,8 +39,7 @@ def index_nodes(keys: DataFrame, key: str) -> DataFrame:
             .transform(materialise))
 
 
-def bipartite_components(membership: DataFrame, node: str, group: str,
-                         max_rounds: int = 200) -> DataFrame:
+def bipartite_components(membership: DataFrame, node: str, group: str) -> DataFrame:
     """Connected components of nodes linked by shared groups.
 
     ``membership`` has (node, group) rows; two nodes are linked when they share
@@ -55,7 +54,7 @@ def bipartite_components(membership: DataFrame, node: str, group: str,
     edges = (membership.join(ids, node).select(F.col("nid").alias("n"), F.col(group).alias("g"))
              .distinct().persist())
     labels = _cut(ids.select(F.col("nid").alias("n"), F.col("nid").alias("label")))
-    for round_no in range(1, max_rounds + 1):
+    while True:
         group_label = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("glabel"))
         via_groups = edges.join(group_label, "g").groupBy("n").agg(F.min("glabel").alias("cand"))
         step = (labels.join(via_groups, "n", "left")
@@ -76,7 +75,7 @@ def bipartite_components(membership: DataFrame, node: str, group: str,
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tolerance: float = 1e-6, max_rounds: int = 500) -> DataFrame:
+             damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread uniformly.
 
     Solves r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v) / W(u) + D/N), where D is the
@@ -103,7 +102,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     current = _cut(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
     teleport = (1.0 - damping) / n
     dangling = current.where(~F.col("has_out")).agg(F.sum("rank")).collect()[0][0] or 0.0
-    for round_no in range(1, max_rounds + 1):
+    while True:
         inflow = (share.join(current.select(F.col("node").alias("u"), "rank"), "u")
                   .groupBy(F.col("v").alias("node"))
                   .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))

@@ -1,13 +1,14 @@
 """Forecast of daily completed sessions for capacity and staffing plans.
 
 Daily session counts come from the fact by aggregation. A linear model with a
-trend and day-of-week effects is fitted by Spark ML on the recent history and
-projected over the coming weeks, with an 80% band from the residual spread.
+trend, a yearly wave and day-of-week effects is fitted by Spark ML on the whole
+history and projected over the coming weeks, with an 80% band from the residual spread.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from podlake.plans.models import Models
 
 HORIZON_DAYS = 28
-TRAINING_DAYS = 365
 Z_80 = 1.2816
 
 
@@ -33,17 +33,18 @@ def daily_sessions(fact: DataFrame) -> DataFrame:
 
 def _design(df: DataFrame, origin: dt.date) -> DataFrame:
     return (df.withColumn("t", F.datediff("day", F.lit(origin)).cast("double"))
+            .withColumn("year_sin", F.sin(F.col("t") * 2 * math.pi / 365.25))
+            .withColumn("year_cos", F.cos(F.col("t") * 2 * math.pi / 365.25))
             .withColumn("dow", (F.dayofweek("day") - 1).cast("double")))
 
 
-def session_volume_forecast(fact: DataFrame, as_of: dt.datetime, horizon: int = HORIZON_DAYS,
-                            training_days: int = TRAINING_DAYS) -> DataFrame:
+def session_volume_forecast(fact: DataFrame, as_of: dt.datetime, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast of completed sessions for each of the ``horizon`` days after the run date."""
     history = daily_sessions(fact).where(F.col("day") < F.lit(as_of.date()))
-    start = as_of.date() - dt.timedelta(days=training_days)
-    train = _design(history.where(F.col("day") >= F.lit(start)), start)
+    start = as_of.date()
+    train = _design(history, start)
     encoder = OneHotEncoder(inputCols=["dow"], outputCols=["dow_vec"], dropLast=True)
-    assembler = VectorAssembler(inputCols=["t", "dow_vec"], outputCol="features")
+    assembler = VectorAssembler(inputCols=["t", "year_sin", "year_cos", "dow_vec"], outputCol="features")
     enc_model = encoder.fit(train)
     train_x = assembler.transform(enc_model.transform(train)).checkpoint(eager=True)
     model = LinearRegression(featuresCol="features", labelCol="sessions", regParam=0.0).fit(train_x)

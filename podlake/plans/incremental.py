@@ -55,14 +55,21 @@ def upsert_silver(store: TableStore, table: str, raw: DataFrame, as_of: dt.datet
     return store.write(table, merged_silver(store.read(table), raw, table, as_of, retract))
 
 
-def merged_fact(fact: DataFrame | None, stg_recordings: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The fact after merging silver rows stamped after its high-water mark (never deleting)."""
+def merged_fact(fact: DataFrame | None, stg_recordings: DataFrame, as_of: dt.datetime,
+                retract: bool = False) -> DataFrame:
+    """The fact after merging silver rows stamped after its high-water mark.
+
+    All runs of one day share a stamp, so a further run on the day of the mark
+    also takes the rows stamped at it. With ``retract``, sessions that are no
+    longer in the silver table leave the fact; otherwise nothing is deleted.
+    """
     mark = high_water_mark(fact, "silver_loaded_at")
-    fresh = newer_than(stg_recordings, mark, "silver_loaded_at", inclusive=False)
-    return merge_upsert(fact, gold.fact_recording(fresh, as_of), "recording_sk")
+    fresh = newer_than(stg_recordings, mark, "silver_loaded_at", inclusive=mark is not None and mark >= as_of)
+    gone = fact.join(stg_recordings, "recording_sk", "left_anti") if retract and fact is not None else None
+    return merge_upsert(fact, gold.fact_recording(fresh, as_of), "recording_sk", gone)
 
 
-def upsert_fact(store: TableStore, as_of: dt.datetime) -> DataFrame:
+def upsert_fact(store: TableStore, as_of: dt.datetime, retract: bool = False) -> DataFrame:
     """Merge the refreshed completed sessions into the stored fact."""
     return store.write("fact_recording",
-                       merged_fact(store.read("fact_recording"), store.read("stg_recordings"), as_of))
+                       merged_fact(store.read("fact_recording"), store.read("stg_recordings"), as_of, retract))

@@ -9,6 +9,7 @@ and every rounding is half up.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ CHURN_WINDOW_DAYS = 90
 
 def decimal_mean(values: Column, scale: int, out_type: str) -> Column:
     """Exact mean of the non-NULL values, rounded half up to ``scale`` decimals."""
-    total = F.sum(values.cast("decimal(30,2)"))
-    n = F.count(values).cast("decimal(20,0)")
-    return F.round(total / F.nullif(n, F.lit(0).cast("decimal(20,0)")), scale).cast(out_type)
+    cents = (F.sum(values.cast("decimal(30,2)")) * 100).cast("bigint")
+    unit = F.count(values) * 10 ** (2 - scale)  # cents per step of the result, times the count
+    steps = F.call_function("div", 2 * F.abs(cents) + unit, F.nullif(2 * unit, F.lit(0))) * F.sign(cents).cast("bigint")
+    return (steps.cast("decimal(24,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(out_type)
 
 
 def exact_median(values: Column, scale: int, out_type: str) -> Column:

@@ -85,12 +85,10 @@ def _newest_load_midnight(landing) -> dt.datetime:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediate tables.
 
-    This is the folder named by ``spark.checkpoint.dir``; jobs never fall back
-    to a machine-local temporary folder.
+    This is the folder named by ``spark.checkpoint.dir``, the same one in every
+    session; jobs never fall back to a machine-local temporary folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -7,6 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from podlake.functions import parsing
+from podlake.plans.kpi import decimal_mean
 from podlake.functions import (
     EMPTY_KEY, half_up_minutes, parse_date, parse_money, parse_timestamp, parse_whole_number,
     seconds_between, surrogate_key, title_case,
@@ -106,3 +108,16 @@ def test_calendar_has_4018_days_with_iso_weeks(spark):
     first = cal.orderBy("date_key").first()
     assert (first.date_key, first.day_of_week, first.week_num, first.month_name, first.year_month) == \
         (20200101, 3, 1, "January", "2020-01")
+
+
+def test_line_breaks_are_not_part_of_numbers_or_dates(spark):
+    row = spark.createDataFrame([("12\n", "2024-01-01\n", "ßeta")], "n string, d string, t string").select(
+        parsing.parse_whole_number("n"), parsing.parse_date("d"), parsing.title_case("t")).first()
+    assert tuple(row) == (None, None, "ßeta")
+
+
+def test_means_round_once(spark):
+    rows = spark.range(40000).selectExpr("cast(if(id = 0, 1.24, 1.25) as decimal(10,2)) v")
+    assert str(rows.agg(decimal_mean(F.col("v"), 1, "decimal(24,1)")).first()[0]) == "1.2"
+    signed = spark.createDataFrame([(-1.25,)], "v double").select(F.col("v").cast("decimal(10,2)").alias("v"))
+    assert str(signed.agg(decimal_mean(F.col("v"), 1, "decimal(24,1)")).first()[0]) == "-1.3"

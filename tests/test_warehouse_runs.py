@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 
+from pyspark.sql import functions as F
+
 from podlake.plans import warehouse
 from podlake.plans.quality import RULES
 from podlake.session import run_clock
@@ -40,3 +43,20 @@ def test_full_build_then_incremental_runs_agree(spark, scratch):
         a, b = full.read(name), TableStore(spark, inc.root).read(name)
         drop = [c for c in STAMPS if c in a.columns]
         assert collect_rows(a.drop(*drop))[1] == collect_rows(b.drop(*drop))[1], name
+
+
+def test_second_run_of_a_day_equals_a_rebuild(spark, scratch):
+    """New accounts, new sessions and retractions land between two runs with one run clock."""
+    landing = read_landing(spark, data_dir("odd"))
+    as_of = run_clock(spark, *landing.by_name().values())
+    earlier = dataclasses.replace(landing, **{
+        f.name: getattr(landing, f.name).where(F.col("_loaded_at") < "2025-06-01") for f in dataclasses.fields(landing)})
+    root = os.path.join(scratch, "two-runs")
+    warehouse.incremental_run(spark, earlier, TableStore(spark, root), as_of).collect()
+    warehouse.incremental_run(spark, landing, TableStore(spark, root), as_of).collect()
+    warehouse.full_build(spark, landing, TableStore(spark, os.path.join(scratch, "rebuilt")), as_of).collect()
+    updated, rebuilt = TableStore(spark, root), TableStore(spark, os.path.join(scratch, "rebuilt"))
+    for name in ("stg_recordings", "dim_user", "dim_studio", "fact_recording"):
+        a, b = updated.read(name), rebuilt.read(name)
+        drop = [c for c in STAMPS if c in a.columns]
+        assert collect_rows(a.drop(*drop))[1] == collect_rows(b.drop(*drop))[1], name
