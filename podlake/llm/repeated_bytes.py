@@ -27,8 +27,8 @@ from podlake.session import materialise
 LENGTH = 400
 #: Bytes in a gram; a power of two. Shorter repeats never bring windows together.
 GRAM = 128
-#: Text bytes hashed at once, and bytes of snippets in one suffix array.
-SLICE_BYTES = 2 << 20
+#: Text bytes hashed at once (their hashes fit a core's cache), and bytes of snippets in one suffix array.
+SLICE_BYTES = 256 << 10
 SHARD_BYTES = 3 << 20
 
 
@@ -63,8 +63,8 @@ def _snippets(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     else:
         keys, hashes = window_hashes(data, length)
         place = np.arange(len(keys))
-        owner = np.searchsorted(ends, place, side="right")
-        whole = place + length <= ends[np.minimum(owner, len(ends) - 1)]
+        owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[:len(keys)]
+        whole = place + length <= ends[owner]
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
         run = np.flatnonzero(new)
