@@ -28,6 +28,10 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
 #: Pairs whose signatures agree on fewer registers are over five deviations below the limit.
 MIN_AGREEING = 72
+#: Words in a block of a bucket; every text counts as ``TEXT_COST`` words more, so that a block holds at most 1,000.
+BLOCK_WORDS, TEXT_COST = 200_000, 200
+#: Shingles whose columns are multiplied at once.
+TILE_COLUMNS = 2048
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15))
 
@@ -91,7 +95,7 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """Distinct texts: ``id`` (hash of the text), ``doc_id`` of the first, ``signature`` (two bytes a register), ``bands``."""
+    """Distinct texts: ``id`` (hash of the text), ``doc_id`` of the first, ``size`` in words, ``signature`` (two bytes a register), ``bands``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks, bands = [], []
@@ -104,14 +108,14 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 bands.append(key.view(np.int64))
             offsets = np.arange(len(bands) + 1, dtype=np.int32) * BANDS
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["id"], pa.array(marks, pa.binary()),
+                [batch["doc_id"], batch["id"], pa.array([len(own) for own in batch["words"]], pa.int64()), pa.array(marks, pa.binary()),
                  pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *bands]))],
-                ["doc_id", "id", "signature", "bands"])
+                ["doc_id", "id", "size", "signature", "bands"])
 
     marked = docs.select("doc_id", text_id(F.col("text")).alias("id"), word_hashes(F.col("text")).alias("words")).mapInArrow(
-        run, "doc_id long, id long, signature binary, bands array<long>")
-    return marked.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"),
-                                    F.first("bands").alias("bands"))
+        run, "doc_id long, id long, size long, signature binary, bands array<long>")
+    return marked.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
+                                    F.first("signature").alias("signature"), F.first("bands").alias("bands"))
 
 
 def text_id(text: Column) -> Column:
@@ -131,14 +135,17 @@ def _agreeing(signatures: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.where(close("sa", "sb")).select("a", "b")
 
 
+def _texts(docs: DataFrame, signatures: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and ``text`` of the wanted texts, each from the first document that has it."""
+    needed = ids.distinct().join(signatures.select("id", "doc_id"), "id").alias("n")
+    return docs.select("doc_id", "text", text_id(F.col("text")).alias("id")).alias("d").join(
+        needed, F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")) & (F.col("d.id") == F.col("n.id"))).select("d.id", "text")
+
+
 def _verified(docs: DataFrame, signatures: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs whose whole texts are at least so similar."""
     pairs = materialise(_agreeing(signatures, pairs))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(
-        signatures.select("id", "doc_id"), "id").alias("n")
-    texts = docs.select("doc_id", "text", text_id(F.col("text")).alias("id")).alias("d").join(
-        needed, F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")) & (F.col("d.id") == F.col("n.id"))).select("d.id", "text")
-    texts = materialise(texts)
+    texts = materialise(_texts(docs, signatures, pairs.select(F.explode(F.array("a", "b")).alias("id"))))
     both = pairs.join(texts.selectExpr("id a", "text ta"), "a").join(texts.selectExpr("id b", "text tb"), "b").select(
         "a", "b", word_hashes(F.col("ta")).alias("wa"), word_hashes(F.col("tb")).alias("wb"))
 
@@ -151,6 +158,100 @@ def _verified(docs: DataFrame, signatures: DataFrame, pairs: DataFrame, min_simi
     return materialise(both.mapInArrow(run, "a long, b long"))
 
 
+def shared_weight(keys: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
+    """For each two sets, the weight in the first one of the keys that both hold."""
+    row = np.repeat(np.arange(len(keys)), [len(own) for own in keys])
+    column, weight = np.unique(np.concatenate(keys), return_inverse=True)[1], np.concatenate(weights)
+    common = np.bincount(column)[column] > 1
+    row, weight, column = row[common], weight[common], np.unique(column[common], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    row, weight, column = row[order], weight[order], column[order]
+    shared = np.zeros((len(keys), len(keys)), np.float32)
+    for left in range(0, int(column[-1]) + 1 if len(column) else 0, TILE_COLUMNS):
+        a, b = np.searchsorted(column, [left, left + TILE_COLUMNS])
+        tile = np.zeros((len(keys), int(column[b - 1]) + 1 - left), np.float32)
+        tile[row[a:b], column[a:b] - left] = weight[a:b]
+        shared += tile @ (tile > 0).astype(np.float32).T
+    return shared
+
+
+def joining_pairs(sets: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, min_similarity: float) -> list[tuple[int, int]]:
+    """Pairs of near duplicates that connect different classes: as many as it takes to join all that are linked.
+
+    With x and y the weights of two sets, the sum of max(x, y) over their shared
+    keys, divided by that over all keys, is never below the exact similarity.
+    Matrix products give it for all pairs; the exact one is computed only for
+    pairs that may still join two classes.
+    """
+    held = shared_weight([keys for keys, _ in sets], [times for _, times in sets])
+    total = np.array([times.sum() for _, times in sets], np.float32)
+    copies = []  # every occurrence as a key of its own, so that shared ones add up to min(x, y)
+    for keys, times in sets:
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        copies.append(np.repeat(keys, times) + nth.astype(np.uint64) * _MIX[2])
+    least = shared_weight(copies, [np.ones(len(own)) for own in copies])
+    bound = (held + held.T - least) / np.maximum(total[:, None] + total - least, 1)
+    a, b = np.nonzero(np.triu((bound >= min_similarity - 1e-5) & (classes[:, None] != classes), 1))
+    order = np.argsort(-bound[a, b], kind="stable")
+
+    group = np.unique(classes, return_inverse=True)[1]
+    found = []
+    while len(order):
+        i, j = a[order[0]], b[order[0]]
+        if similarity(sets[i], sets[j]) >= min_similarity:
+            found.append((int(i), int(j)))
+            group[group == group[j]] = group[i]
+            order = order[group[a[order]] != group[b[order]]]
+        else:
+            order = order[1:]
+    return found
+
+
+def _bucket_links(docs: DataFrame, signatures: DataFrame, rows: DataFrame, min_similarity: float) -> DataFrame:
+    """Links between texts of one bucket that lie in different classes, enough to join all linked ones.
+
+    ``rows`` holds ``band``, ``key``, ``id``, ``size`` and ``class``. Buckets with
+    the same texts count once. Large ones are cut into blocks, and each two
+    blocks meet in a task of their own, so neither pairs nor whole buckets move.
+    """
+    buckets = rows.groupBy("band", "key").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.sum(F.col("size") + TEXT_COST).alias("words"),
+        F.bit_xor(F.xxhash64("id")).alias("texts")).where("low < high")
+    buckets = buckets.groupBy("texts").agg(F.min(F.struct("band", "key", "words")).alias("b")).select(
+        "b.band", "b.key", F.floor(F.col("b.words") / BLOCK_WORDS).alias("last"))
+    own = F.pmod(F.xxhash64("id", "band"), F.col("last") + 1)
+    blocks = materialise(rows.join(buckets, ["band", "key"]).select(
+        "band", "key", "id", "class", own.alias("own"), F.explode(F.sequence(F.lit(0), "last")).alias("other")).select(
+        "band", "key", "id", "class", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
+    texts = _texts(docs, signatures, blocks.select("id")).select("id", word_hashes(F.col("text")).alias("words"))
+
+    def links_of(tile: list[tuple[int, int, np.ndarray]]) -> list[tuple[int, int]]:
+        ids, classes, words = zip(*tile)
+        if len(set(classes)) == 1:
+            return []
+        return [(ids[i], ids[j]) for i, j in joining_pairs([shingles(w) for w in words], np.array(classes), min_similarity)]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        named = lambda links: pa.RecordBatch.from_arrays(
+            [pa.array([link[end] for link in links], pa.int64()) for end in (0, 1)], ["a", "b"])
+        current, held = None, []
+        for batch in batches:
+            links = []
+            for tile, text, own, words in zip(*(batch[c].to_pylist() for c in ("tile", "id", "class")), batch["words"]):
+                if held and tile != current:
+                    links += links_of(held)
+                    held = []
+                current = tile
+                held.append((text, own, words.values.to_numpy()))
+            yield named(links)
+        if held:
+            yield named(links_of(held))
+
+    tiles = blocks.select(F.xxhash64("band", "key", "one", "two").alias("tile"), "id", "class").join(texts, "id")
+    return materialise(tiles.select("tile", "id", "class", "words").repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        compare, "a long, b long"))
+
+
 def _classes(links: DataFrame) -> DataFrame:
     """``id`` and ``class`` of every text that has a link."""
     ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.xxhash64("a", "b").alias("link"))
@@ -162,9 +263,9 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
 
     Exact copies share one text. Texts that share a band meet in a bucket. First
     each is compared with one leader of its bucket, another one for every band;
-    that joins nearly every group without forming its pairs. Then all pairs of a
-    bucket that still lie in different groups are compared, so no link between
-    two texts that share a band is lost. Pairs count if the probability Jaccard
+    that joins nearly every group without forming its pairs. Then the texts of
+    buckets that still hold several groups are compared block by block, so no
+    link between two texts that share a band is lost. Pairs count if the probability Jaccard
     similarity of their whole texts' five-word shingles reaches
     ``min_similarity``. Groups are connected components.
 
@@ -173,22 +274,17 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     are copies of each other. In a group without any id, ``group_id`` is null.
     """
     signatures = materialise(_signatures(docs))
-    buckets = signatures.select("id", F.posexplode("bands").alias("band", "key"))
+    buckets = signatures.select("id", "size", F.posexplode("bands").alias("band", "key"))
     own = F.struct(F.xxhash64("id", "band").alias("order"), "id")
     leaders = buckets.groupBy("band", "key").agg(F.min(own)["id"].alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = materialise(buckets.join(leaders, ["band", "key"]).select("band", "key", "leader", "id"))
-    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    stars = shared.where("id != leader").select(*pair("leader", "id")).distinct()
+    shared = materialise(buckets.join(leaders, ["band", "key"]).select("band", "key", "leader", "id", "size"))
+    stars = shared.where("id != leader").select(
+        F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
     links = _verified(docs, signatures, stars, min_similarity)
     classes = _classes(links)
 
-    named = shared.join(classes, "id", "left").select("band", "key", "id", F.coalesce("class", "id").alias("class"))
-    mixed_buckets = named.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    open_rows = materialise(named.join(mixed_buckets.select("band", "key"), ["band", "key"]))
-    other = open_rows.selectExpr("band", "key", "id other", "class other_class")
-    rest = open_rows.join(other, ["band", "key"]).where("class < other_class").select(*pair("id", "other")).distinct()
-    rest = rest.join(stars, ["a", "b"], "left_anti")
-    links = links.unionByName(_verified(docs, signatures, rest, min_similarity))
+    named = shared.join(classes, "id", "left").select("band", "key", "id", "size", F.coalesce("class", "id").alias("class"))
+    links = links.unionByName(_bucket_links(docs, signatures, named, min_similarity))
     classes = _classes(links)
 
     texts = signatures.select("id", "doc_id").join(classes, "id", "left").select(

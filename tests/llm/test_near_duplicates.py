@@ -6,7 +6,9 @@ import random
 
 import numpy as np
 
-from podlake.llm.near_duplicates import (keep_representatives, mixed, near_duplicate_groups, signature, similarity)
+from podlake.llm import near_duplicates
+from podlake.llm.near_duplicates import (joining_pairs, keep_representatives, mixed, near_duplicate_groups, signature,
+                                         similarity)
 
 
 def test_signature_estimates_probability_jaccard():
@@ -52,5 +54,45 @@ def test_groups_equal_components_of_all_pairs(spark):
     assert sorted(str(r.doc_id) for r in kept) == sorted([*map(str, set(expected.values())), "200", "202", "None"])
 
 
+def merged(classes: list[int], pairs) -> list[int]:
+    """Smallest class that each place reaches over the pairs."""
+    for i, j in pairs:
+        low, high = sorted((classes[i], classes[j]))
+        classes = [low if c == high else c for c in classes]
+    return classes
+
+
+def test_joining_pairs_connect_what_all_pairs_connect():
+    draw = np.random.default_rng(3)
+    base = mixed(np.arange(200, dtype=np.uint64))
+    sets = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for k in range(60):
+        keys = np.concatenate([base[draw.random(200) > draw.uniform(0, 0.15)], mixed(draw.integers(0, 10 ** 9, 9).astype(np.uint64))])
+        sets.append((np.unique(keys), np.where(draw.random(len(keys)) < 0.02 * (k % 3), 3, 1)))
+    alike = [(i, j) for i in range(61) for j in range(i) if similarity(sets[i], sets[j]) >= 0.8]
+    start = [k // 2 for k in range(61)]
+    found = joining_pairs(sets, np.array(start), 0.8)
+    assert merged(start, found) == merged(start, alike) and set(merged(start, found)) != {0}
+    assert {tuple(sorted(p, reverse=True)) for p in found} <= set(alike) and len(found) < 61
+
+
+def test_copies_that_only_their_original_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_WORDS", 4000)  # several blocks in a bucket
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdefgh", k=5))
+    original = [word() for _ in range(150)]
+    rows = [(0, " ".join(original))]
+    for k in range(1, 90):  # made-up copies, some of them too far from the original
+        text = list(original)
+        for place in draw.sample(range(150), 1 + k % 6):
+            text[place] = word()
+        rows.append((k, " ".join(text)))
+    sets = [near_duplicates.shingles(mixed(np.array([hash(w) % 2 ** 63 for w in t.split()], np.uint64)).view(np.int64))
+            for _, t in rows]
+    alike = [(i, j) for i in range(90) for j in range(i) if similarity(sets[i], sets[j]) >= 0.8]
+    groups = {r.doc_id: r.group_id for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [groups[k] for k in range(90)] == merged(list(range(90)), alike)
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
