@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podlake.llm.near_duplicates import mixed, word_hashes
+from podlake.llm.wordcodes import word_slices
 
 #: Word classes of the shared vocabulary, and classes of word pairs. They bound both models' size
 #: (three numbers a class), whatever the corpus holds; more classes tell more words apart.
@@ -28,13 +29,6 @@ SLICE_WORDS = 1 << 20
 START = VOCABULARY + PAIRS  # the class of a document's start
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sizes = np.diff(batch["words"].offsets.to_numpy())
-    block = np.cumsum(sizes, dtype=np.int64) // SLICE_WORDS
-    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sizes)]
-    yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
-
-
 def _classes(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of every word: its document's place, its own class, its history's class and their pair's class."""
     flat = words.flatten().to_numpy().view(np.uint64)
@@ -56,7 +50,7 @@ def count_classes(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(START + 1, np.int64)
         for batch in batches:
-            for part in _slices(batch):
+            for part in word_slices(batch, SLICE_WORDS):
                 _, word, history, pair = _classes(part["words"])
                 for found in (word, pair, history[history == START]):
                     counts += np.bincount(found, minlength=START + 1)
@@ -99,7 +93,7 @@ def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in word_slices(batch, SLICE_WORDS):
                 owner, word, history, pair = _classes(part["words"])
                 sizes = np.bincount(owner, minlength=part.num_rows)
                 own = [_own(owner, found) for found in (word, pair, history)]

@@ -14,9 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podlake.llm.wordcodes import word_slices
 from podlake.operators.graph import bipartite_components
 from podlake.session import materialise
 
@@ -30,6 +32,8 @@ BANDS, BAND_ROWS = 24, 5
 MIN_AGREEING = 72
 #: Words in a block of a bucket; every text counts as ``TEXT_COST`` words more, so that a block holds at most 1,000.
 BLOCK_WORDS, TEXT_COST = 200_000, 200
+#: Words whose documents get their signatures together; one document at least.
+SLICE_WORDS = 1 << 19
 #: Shingles whose columns are multiplied at once.
 TILE_COLUMNS = 2048
 
@@ -60,22 +64,26 @@ def shingles(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(total, return_counts=True)
 
 
-def signature(keys: np.ndarray, weights: np.ndarray, registers: int = BANDS * BAND_ROWS) -> np.ndarray:
-    """The ProbMinHash signature: for each register, the shingle that arrives first."""
-    earliest, holder = np.full(registers, np.inf), np.zeros(registers, np.uint64)
+def signatures(sets: list[tuple[np.ndarray, np.ndarray]], registers: int = BANDS * BAND_ROWS) -> np.ndarray:
+    """ProbMinHash signatures of weighted sets, one row each: for each register, the shingle that arrives first.
+
+    All sets draw their next arrivals together; a shingle leaves once it is too late for every register of its set.
+    """
+    earliest, holder = np.full((len(sets), registers), np.inf), np.zeros((len(sets), registers), np.uint64)
+    owner = np.repeat(np.arange(len(sets)), [len(keys) for keys, _ in sets])
+    keys = np.concatenate([np.zeros(0, np.uint64), *(keys for keys, _ in sets)])
+    weights = np.concatenate([np.zeros(0), *(times for _, times in sets)])
     times, arrival = np.zeros(len(keys)), 0
     while len(keys):
         draw = mixed(keys, 2 * arrival)
         times = times - np.log((draw >> np.uint64(11)).astype(float) / 2.0 ** 53 + 2.0 ** -54) / weights
-        place = (mixed(keys, 2 * arrival + 1) % np.uint64(registers)).astype(np.int64)
-        order = np.argsort(-times, kind="stable")  # the earliest arrival is written last
-        slot = np.full(registers, -1)
-        slot[place[order]] = order
-        hit = np.flatnonzero(slot >= 0)
-        hit = hit[times[slot[hit]] < earliest[hit]]
-        earliest[hit], holder[hit] = times[slot[hit]], keys[slot[hit]]
-        active = times < earliest.max()
-        keys, weights, times, arrival = keys[active], weights[active], times[active], arrival + 1
+        place = owner * registers + (mixed(keys, 2 * arrival + 1) % np.uint64(registers)).astype(np.int64)
+        np.minimum.at(earliest.ravel(), place, times)
+        first = times == earliest.ravel()[place]
+        holder.ravel()[place[first]] = keys[first]
+        new = np.diff(owner, prepend=-1) > 0
+        active = times < earliest[owner[new]].max(1)[np.cumsum(new) - 1]
+        owner, keys, weights, times, arrival = owner[active], keys[active], weights[active], times[active], arrival + 1
     return holder
 
 
@@ -97,19 +105,16 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 def _signatures(docs: DataFrame) -> DataFrame:
     """Distinct texts: ``id`` (hash of the text), ``doc_id`` of the first, ``size`` in words, ``signature`` (two bytes a register), ``bands``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marks, bands = [], []
-            for own in batch["words"]:
-                found = signature(*shingles(own.values.to_numpy()))
-                marks.append(found.astype("<u2").tobytes())
-                key = np.arange(BANDS, dtype=np.uint64)
-                for row in found.reshape(BANDS, BAND_ROWS).T:
-                    key = mixed(key ^ row)
-                bands.append(key.view(np.int64))
+        for part in (part for batch in batches for part in word_slices(batch, SLICE_WORDS)):
+            found = signatures([shingles(own.values.to_numpy()) for own in part["words"]])
+            bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(found), 1))
+            for row in range(BAND_ROWS):
+                bands = mixed(bands ^ found[:, row::BAND_ROWS])
             offsets = np.arange(len(bands) + 1, dtype=np.int32) * BANDS
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["id"], pa.array([len(own) for own in batch["words"]], pa.int64()), pa.array(marks, pa.binary()),
-                 pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *bands]))],
+                [part["doc_id"], part["id"], pc.list_value_length(part["words"]).cast(pa.int64()),
+                 pa.array([row.tobytes() for row in found.astype("<u2")], pa.binary()),
+                 pa.ListArray.from_arrays(offsets, bands.ravel().view(np.int64))],
                 ["doc_id", "id", "size", "signature", "bands"])
 
     marked = docs.select("doc_id", text_id(F.col("text")).alias("id"), word_hashes(F.col("text")).alias("words")).mapInArrow(

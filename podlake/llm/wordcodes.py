@@ -30,6 +30,14 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
             yield batch.slice(start, stop - start)
 
 
+def word_slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``limit`` entries in their ``words`` (one row at least)."""
+    sizes = np.diff(batch["words"].offsets.to_numpy())
+    block = np.cumsum(sizes, dtype=np.int64) // limit
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sizes)]
+    yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
 def spread(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate ``values[start:start + length]`` for every start in turn."""
     ends = np.cumsum(lengths)

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from podlake.llm import near_duplicates
-from podlake.llm.near_duplicates import (joining_pairs, keep_representatives, mixed, near_duplicate_groups, signature,
+from podlake.llm.near_duplicates import (joining_pairs, keep_representatives, mixed, near_duplicate_groups, signatures,
                                          similarity)
 
 
@@ -19,7 +19,10 @@ def test_signature_estimates_probability_jaccard():
                 for x, y in [(dict(zip(*map(np.ndarray.tolist, a))), dict(zip(*map(np.ndarray.tolist, b))))]
                 for i in x.keys() & y.keys())
     assert abs(similarity(a, b) - exact) < 1e-9
-    assert abs((signature(*a, 4000) == signature(*b, 4000)).mean() - exact) < 0.04
+    none = (keys[:0], weights[:0])
+    x, empty, y = signatures([a, none, b], 4000)
+    assert abs((x == y).mean() - exact) < 0.04 and not empty.any()
+    assert (signatures([b], 4000) == y).all()  # whatever it is computed with
 
 
 def test_groups_equal_components_of_all_pairs(spark):
