@@ -228,7 +228,7 @@ def _bucket_links(docs: DataFrame, signatures: DataFrame, rows: DataFrame, min_s
     blocks = materialise(rows.join(buckets, ["band", "key"]).select(
         "band", "key", "id", "class", own.alias("own"), F.explode(F.sequence(F.lit(0), "last")).alias("other")).select(
         "band", "key", "id", "class", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
-    texts = _texts(docs, signatures, blocks.select("id")).select("id", word_hashes(F.col("text")).alias("words"))
+    texts = _texts(docs, signatures, blocks.select("id"))
 
     def links_of(tile: list[tuple[int, int, np.ndarray]]) -> list[tuple[int, int]]:
         ids, classes, words = zip(*tile)
@@ -253,7 +253,9 @@ def _bucket_links(docs: DataFrame, signatures: DataFrame, rows: DataFrame, min_s
             yield named(links_of(held))
 
     tiles = blocks.select(F.xxhash64("band", "key", "one", "two").alias("tile"), "id", "class").join(texts, "id")
-    return materialise(tiles.select("tile", "id", "class", "words").repartition("tile").sortWithinPartitions("tile").mapInArrow(
+    # near copies travel as text, which compresses well; hashes would not
+    tiles = tiles.select("tile", "id", "class", "text").repartition("tile").sortWithinPartitions("tile")
+    return materialise(tiles.select("tile", "id", "class", word_hashes(F.col("text")).alias("words")).mapInArrow(
         compare, "a long, b long"))
 
 
