@@ -265,6 +265,25 @@ def _classes(links: DataFrame) -> DataFrame:
     return bipartite_components(ends, "id", "link").withColumnRenamed("component", "class")
 
 
+def _grouped_texts(docs: DataFrame, min_similarity: float) -> DataFrame:
+    """Distinct texts: ``id``, smallest ``doc_id`` and ``class``, which near duplicates share and no other text has."""
+    signatures = materialise(_signatures(docs))
+    buckets = signatures.select("id", "size", F.posexplode("bands").alias("band", "key"))
+    own = F.struct(F.xxhash64("id", "band").alias("order"), "id")
+    leaders = buckets.groupBy("band", "key").agg(F.min(own)["id"].alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = materialise(buckets.join(leaders, ["band", "key"]).select("band", "key", "leader", "id", "size"))
+    stars = shared.where("id != leader").select(
+        F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
+    links = _verified(docs, signatures, stars, min_similarity)
+    classes = _classes(links)
+
+    named = shared.join(classes, "id", "left").select("band", "key", "id", "size", F.coalesce("class", "id").alias("class"))
+    links = links.unionByName(_bucket_links(docs, signatures, named, min_similarity))
+    classes = _classes(links)
+    return signatures.select("id", "doc_id").join(classes, "id", "left").select(
+        "id", "doc_id", F.coalesce("class", "id").alias("class"))
+
+
 def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The group of near duplicates of every document.
 
@@ -280,22 +299,7 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     smallest ``doc_id`` of the group. Null texts count as empty, and empty texts
     are copies of each other. In a group without any id, ``group_id`` is null.
     """
-    signatures = materialise(_signatures(docs))
-    buckets = signatures.select("id", "size", F.posexplode("bands").alias("band", "key"))
-    own = F.struct(F.xxhash64("id", "band").alias("order"), "id")
-    leaders = buckets.groupBy("band", "key").agg(F.min(own)["id"].alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = materialise(buckets.join(leaders, ["band", "key"]).select("band", "key", "leader", "id", "size"))
-    stars = shared.where("id != leader").select(
-        F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
-    links = _verified(docs, signatures, stars, min_similarity)
-    classes = _classes(links)
-
-    named = shared.join(classes, "id", "left").select("band", "key", "id", "size", F.coalesce("class", "id").alias("class"))
-    links = links.unionByName(_bucket_links(docs, signatures, named, min_similarity))
-    classes = _classes(links)
-
-    texts = signatures.select("id", "doc_id").join(classes, "id", "left").select(
-        "id", "doc_id", F.coalesce("class", "id").alias("class"))
+    texts = _grouped_texts(docs, min_similarity)
     groups = texts.groupBy("class").agg(F.min("doc_id").alias("group_id"))
     texts = texts.join(groups, "class").select(F.col("id").alias("text_id"), "group_id")
     return docs.select("doc_id", text_id(F.col("text")).alias("text_id")).join(texts, "text_id").select(
@@ -303,10 +307,15 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
 
 
 def keep_representatives(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """One document of each group, the one with the smallest ``doc_id``; all columns stay."""
+    """One document of each group, the one with the smallest ``doc_id``; all columns stay.
+
+    Ids only choose among near duplicates: different texts stay apart even where
+    their ids are missing or repeated. A document without an id stays only if
+    its whole group has none.
+    """
     row = lambda doc_id, text: F.md5(F.concat_ws(" ", F.coalesce(doc_id.cast("string"), F.lit("-")), text.cast("string")))
-    groups = near_duplicate_groups(docs, min_similarity)
-    first = groups.groupBy("group_id").agg(F.min(F.struct("doc_id", "text_id")).alias("first")).select(
-        row(F.col("first.doc_id"), F.col("first.text_id")).alias("_row"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")
+    first = _grouped_texts(docs, min_similarity).groupBy("class").agg(F.min(order).alias("first")).select(
+        row(F.col("first.doc_id"), F.col("first.id")).alias("_row"))
     return docs.withColumn("_row", row(F.col("doc_id"), text_id(F.col("text")))).join(first, "_row").dropDuplicates(
         ["_row"]).select(docs.columns)

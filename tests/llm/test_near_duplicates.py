@@ -57,6 +57,17 @@ def test_groups_equal_components_of_all_pairs(spark):
     assert sorted(str(r.doc_id) for r in kept) == sorted([*map(str, set(expected.values())), "200", "202", "None"])
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    draw = random.Random(6)
+    noise = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60))
+    texts = [noise() for _ in range(9)]  # made-up texts without anything in common
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:7]] + [(8, texts[7]), (None, texts[7]), (9, texts[7] + " end")]
+    rows += [(None, texts[8]), (None, texts[8])]
+    kept = keep_representatives(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    expected = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:7]] + [(8, texts[7]), (None, texts[8])]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
+
+
 def merged(classes: list[int], pairs) -> list[int]:
     """Smallest class that each place reaches over the pairs."""
     for i, j in pairs:
