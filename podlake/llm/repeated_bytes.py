@@ -4,6 +4,8 @@ Equal strings have equal content, so they meet by it: a window of ``length``
 bytes is dealt out by the smallest hash among its short grams. Windows in a row
 with one key form a snippet; equal snippets are counted, and only different
 snippets that share a key go on, as text, to a suffix array of their shard.
+A common phrase gives many different snippets one key. Those that would overfill
+a shard are dealt out again by longer grams, in the end by whole windows.
 """
 
 from __future__ import annotations
@@ -25,23 +27,24 @@ from podlake.session import materialise
 
 #: Strings of so many bytes are removed where they repeat.
 LENGTH = 400
-#: Bytes in a gram; a power of two. Shorter repeats never bring windows together.
+#: Bytes in a gram. Shorter repeats never bring windows together.
 GRAM = 128
 #: Text bytes hashed at once (their hashes fit a core's cache), and bytes of snippets in one suffix array.
 SLICE_BYTES = 256 << 10
 SHARD_BYTES = 3 << 20
 
 
-def window_hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def window_hashes(data: np.ndarray, length: int, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
     """For each start of a window: its key (smallest gram hash), and the hash of the window itself."""
     def join(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (a ^ (a >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + b * np.uint64(0x9E3779B97F4A7C15)
 
     grown, size = mixed(data.astype(np.uint64)), 1
-    while size < GRAM:
-        grown, size = join(grown[:-size], grown[size:]), size * 2
+    while size < gram:
+        step = min(size, gram - size)
+        grown, size = join(grown[:-step], grown[step:]), size + step
     low, wide = mixed(grown), 1
-    span = length - GRAM + 1
+    span = length - gram + 1
     while wide < span:
         step = min(wide, span - wide)
         low, wide = np.minimum(low[:-step], low[step:]), wide + step
@@ -51,9 +54,9 @@ def window_hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     return low, mixed(grown)
 
 
-def _snippets(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _snippets(batch: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
     """Runs of window starts with one key: ``key``, ``snippet`` (hash of all their bytes), ``doc``, ``start``, ``n``, ``loops`` (a window repeats inside)."""
-    text = pc.fill_null(batch["text"].cast(pa.large_binary()), b"")
+    text = pc.fill_null(batch["data"].cast(pa.large_binary()), b"")
     data = np.frombuffer(b"".join(text.to_pylist()), np.uint8)
     ends = np.cumsum(pc.binary_length(text).to_numpy())
     if len(data) < length:
@@ -61,7 +64,7 @@ def _snippets(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
         keys = snippet = np.zeros(0, np.uint64)
         loops = np.zeros(0, bool)
     else:
-        keys, hashes = window_hashes(data, length)
+        keys, hashes = window_hashes(data, length, gram)
         place = np.arange(len(keys))
         owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[:len(keys)]
         whole = place + length <= ends[owner]
@@ -95,14 +98,12 @@ def _row_id(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id, F.coalesce(text, F.lit("")))
 
 
-def repeated_snippets(docs: DataFrame, length: int) -> DataFrame:
-    """Byte ranges ``begin`` to ``end`` of each row's (``doc``) repeated strings, overlapping."""
-    rows = docs.select(_row_id(F.col("doc_id"), F.col("text")).alias("doc"), "text")
-
+def repeated_snippets(rows: DataFrame, length: int, gram: int = GRAM) -> DataFrame:
+    """Byte ranges ``begin`` to ``end`` of the repeated strings in each row's ``data``, overlapping; ``doc`` names the row."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text", SLICE_BYTES):
-                yield _snippets(part, length)
+            for part in text_slices(batch, "data", SLICE_BYTES):
+                yield _snippets(part, length, gram)
 
     runs = stored(rows.mapInArrow(cut, "key long, snippet long, doc long, start int, n int, loops boolean"), "snippets")
     met = runs.groupBy("key").agg(F.count(F.lit(1)).alias("places"), F.max("loops").alias("any")).where("places > 1 or any")
@@ -113,10 +114,15 @@ def repeated_snippets(docs: DataFrame, length: int) -> DataFrame:
     kinds = materialise(kinds.join(mixed_keys, "key", "left").select(
         "key", "snippet", "times", "first.*", (F.col("loops") | F.col("low").isNotNull()).alias("open")))
 
+    # whole windows as keys never overfill a shard: a key then has at most ``length`` different snippets
+    heavy = materialise(kinds.where("open").groupBy("key").agg(F.sum(F.col("n") + length).alias("bytes")).where(
+        F.col("bytes") > SHARD_BYTES).select("key")) if gram < length else None
+    if heavy is not None and heavy.isEmpty():
+        heavy = None
+
     # snippets that share a key or loop: fetch their bytes, and sort each shard's suffixes
     wanted = kinds.where("open").groupBy("doc").agg(F.collect_list(F.struct("key", "snippet", "start", "n")).alias("parts"))
-    text = F.encode(F.col("text"), "UTF-8")
-    bytes_of = rows.join(wanted, "doc").select(text.alias("data"), F.explode("parts").alias("p")).select(
+    bytes_of = rows.join(wanted, "doc").select(F.col("data").cast("binary").alias("data"), F.explode("parts").alias("p")).select(
         "p.key", "p.snippet", "p.n", F.substring(F.col("data"), F.col("p.start") + 1, F.col("p.n") + length - 1).alias("data"))
 
     def sort_shard(held: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -154,10 +160,19 @@ def repeated_snippets(docs: DataFrame, length: int) -> DataFrame:
         if held:
             yield sort_shard(held)
 
+    dealt_again = None
+    if heavy is not None:
+        name = F.xxhash64("key", "snippet")
+        crowded = stored(bytes_of.join(F.broadcast(heavy), "key").select("key", "snippet", name.alias("doc"), "data"), "crowded-snippets")
+        dealt_again = repeated_snippets(crowded.select("doc", "data"), length, min(2 * gram, length)).join(
+            crowded.select("key", "snippet", "doc"), "doc").select(
+            "key", "snippet", F.col("begin").alias("low"), (F.col("end") - length + 1).alias("high"))
+        bytes_of = bytes_of.join(F.broadcast(heavy), "key", "left_anti")
     sorted_hits = bytes_of.repartition("key").sortWithinPartitions("key").mapInArrow(
         sort_all, "key long, snippet long, low int, high int")
     equal = kinds.where("times > 1").select("key", "snippet", F.lit(0).alias("low"), F.col("n").alias("high"))
-    hits = materialise(equal.unionByName(sorted_hits))
+    hits = equal.unionByName(sorted_hits)
+    hits = materialise(hits if dealt_again is None else hits.unionByName(dealt_again))
     return runs.join(hits, ["key", "snippet"]).select(
         "doc", (F.col("start") + F.col("low")).alias("begin"), (F.col("start") + F.col("high") - 1 + length).alias("end"))
 
@@ -172,7 +187,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs), ``kept`` (the remaining bytes) and ``kept_sha256``.
     """
-    spans = repeated_snippets(docs, length).groupBy("doc").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    texts = docs.select(_row_id(F.col("doc_id"), F.col("text")).alias("doc"), F.col("text").alias("data"))
+    spans = repeated_snippets(texts, length).groupBy("doc").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     rows = docs.select("doc_id", "text", _row_id(F.col("doc_id"), F.col("text")).alias("doc")).join(spans, "doc", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 
-from podlake.llm import jobs
+from podlake.llm import jobs, repeated_bytes
 from podlake.llm.repeated_bytes import remove_repeated_bytes
 from podlake.llm.suffixes import suffix_array
 
@@ -52,6 +52,24 @@ def test_made_up_repeats(spark):
     assert result(remove_repeated_bytes(docs)) == sorted(expected([(i, (t or "").encode()) for i, t in rows], 400))
 
 
+def test_common_phrases_do_not_fill_one_suffix_array(spark, monkeypatch):
+    limit, sort = 20_000, repeated_bytes.repeated_starts
+
+    def bounded(data, begins, length):
+        assert len(data) <= 2 * limit + 1000
+        return sort(data, begins, length)
+
+    monkeypatch.setattr(repeated_bytes, "SHARD_BYTES", limit)
+    monkeypatch.setattr(repeated_bytes, "repeated_starts", bounded)
+    draw = random.Random(9)
+    noise = lambda n: "".join(draw.choices("abc déf", k=n))
+    phrases = [noise(170), noise(330)]  # made-up phrases, too short to go by themselves
+    rows = [(k, noise(300) + phrases[k % 2] + noise(300)) for k in range(240)]
+    rows += [(300 + k, noise(9) + rows[k][1][k:650] + noise(9)) for k in range(6)] + [(400, "a" * 900), (401, "a" * 1300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert result(remove_repeated_bytes(docs)) == sorted(expected([(i, t.encode()) for i, t in rows], 400))
+
+
 def test_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     rows = [(r.doc_id, (r.text or "").encode()) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
