@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podlake.llm import (cross_entropy, line_frequency, line_runs, mixture, near_duplicates, packed_ids, passages,
-                         pieces, repeated_bytes, topk)
+from podlake.llm import (cross_entropy, filter_audit, line_frequency, line_runs, mixture, near_duplicates, packed_ids,
+                         passages, pieces, repeated_bytes, simhash, topk)
 from podlake.session import fresh_run_folder
 
 
@@ -83,3 +83,14 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix with weighted sources."""
     return mixture.mix_sources(_documents(spark, folder)).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from every source, for all orders of the filters."""
+    return filter_audit.audit_filters(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group of documents within two bits of each other."""
+    found = simhash.similar_documents(_documents(spark, folder))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
