@@ -1,16 +1,16 @@
 """Runnable jobs for the silver tables, the star schema and the KPI views.
 
 Each job takes a session and the folder holding the landing tables. Table
-jobs write a new version of their table under the cluster's shared folder and
-return the stored table; KPI jobs publish a temporary view computed on read.
+jobs replace their table in the stored warehouse and return it; KPI jobs publish a temporary view computed on read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podlake.plans.incremental import KEYS
 from podlake.plans.models import Models
-from podlake.session import fresh_run_folder
+from podlake.sources.raw import lasting_folder
 from podlake.sources.tables import TableStore
 
 
@@ -20,10 +20,13 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def warehouse_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """The stored warehouse of one landing folder, the same in every session with the same shared folder."""
+    return TableStore(spark, lasting_folder(spark, "tables", source_dir))
+
+
 def _write_model(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    models = Models.from_source(spark, source_dir)
-    store = TableStore(spark, fresh_run_folder(spark, name))
-    return store.write(name, getattr(models, name))
+    return warehouse_store(spark, source_dir).write(name, getattr(Models.from_source(spark, source_dir), name), key=KEYS.get(name))
 
 
 def build_stg_users(spark: SparkSession, source_dir: str) -> DataFrame:

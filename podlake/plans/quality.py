@@ -250,22 +250,22 @@ def check_not_null_fact_recording(spark: SparkSession, source_dir: str) -> DataF
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duplicate key values across keyed tables and views."""
-    return unique_key_violations(tables_of(Models.from_source(spark, source_dir)))
+    return unique_key_violations(tables_of(CheckpointedModels.from_source(spark, source_dir)))
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Undocumented enumeration values with counts."""
-    return accepted_value_violations(tables_of(Models.from_source(spark, source_dir)))
+    return accepted_value_violations(tables_of(CheckpointedModels.from_source(spark, source_dir)))
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Foreign keys with no parent."""
-    return relationship_violations(tables_of(Models.from_source(spark, source_dir)))
+    return relationship_violations(tables_of(CheckpointedModels.from_source(spark, source_dir)))
 
 
 def check_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values outside allowed numeric ranges."""
-    return range_violations(tables_of(Models.from_source(spark, source_dir)))
+    return range_violations(tables_of(CheckpointedModels.from_source(spark, source_dir)))
 
 
 def check_negative_durations(spark: SparkSession, source_dir: str) -> DataFrame:

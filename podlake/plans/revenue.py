@@ -7,11 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podlake.functions import blank_to_null, enum_text, parse_timestamp, surrogate_key, title_case
-from podlake.operators.scd2 import append_versions
+from podlake.plans.history import snapshot_users_scd2
 from podlake.plans.kpi import host_totals
 from podlake.plans.models import Models
-from podlake.plans.silver import business_time
 from podlake.sources.calendar import CALENDAR_START
 
 # Plans in ascending order of price; moves between them are upgrades or downgrades.
@@ -120,7 +118,9 @@ def subscription_overlaps(stg_subscriptions: DataFrame) -> DataFrame:
     the subscriptions of the same account covering that month, never against
     all of the account's subscriptions.
     """
-    subs = (stg_subscriptions.where(F.col("start_date").isNotNull())
+    # An inactive subscription without an end date ended on an unknown day and covers none.
+    dated = F.col("start_date").isNotNull() & (F.col("end_date").isNotNull() | F.col("is_active"))
+    subs = (stg_subscriptions.where(dated)
             .select("user_sk", "subscription_sk", "start_date",
                     F.coalesce("end_date", F.lit(OPEN_END)).alias("end_or_open"),
                     F.col("end_date").isNull().alias("open"))
@@ -150,31 +150,6 @@ def subscription_overlaps(stg_subscriptions: DataFrame) -> DataFrame:
         (F.datediff(overlap_end, F.col("b_start")) + 1).cast("int").alias("overlap_days"))
 
 
-def user_history_columns(versions: DataFrame) -> DataFrame:
-    """History rows of account versions, cleaned like the account table."""
-    return versions.select(
-        surrogate_key("raw_id").alias("user_sk"),
-        F.col("raw_id").alias("user_nk"),
-        F.lower(F.trim("email")).alias("email"),
-        title_case("display_name").alias("display_name"),
-        enum_text("plan_type").alias("plan_type"),
-        enum_text("plan_status").alias("plan_status"),
-        F.upper(blank_to_null("country_code")).alias("country_code"),
-        parse_timestamp("updated_at").alias("updated_at"),
-        "valid_from", "valid_to", "is_current")
-
-
-def snapshot_users_scd2(raw_users: DataFrame, history: DataFrame | None = None,
-                        mark: dt.datetime | None = None) -> DataFrame:
-    """Account history as validity intervals.
-
-    With no stored history this replays every landed row; with one, only rows
-    landed after ``mark`` are replayed against the open versions.
-    """
-    return append_versions(history, raw_users, "raw_id", business_time("raw_users"), "user_nk",
-                           user_history_columns, mark)
-
-
 def plan_direction(old: Column, new: Column) -> Column:
     """upgrade / downgrade between listed plans, ``other`` for anything unlisted."""
     rank = F.create_map(*[x for i, p in enumerate(PLAN_ORDER) for x in (F.lit(p), F.lit(i))])
@@ -280,11 +255,6 @@ def subscription_overlaps_job(spark: SparkSession, source_dir: str) -> DataFrame
     return subscription_overlaps(Models.from_source(spark, source_dir).stg_subscriptions)
 
 
-def snapshot_users_scd2_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Account history as validity intervals."""
-    return snapshot_users_scd2(Models.from_source(spark, source_dir).landing.users)
-
-
 def user_plan_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upgrades, downgrades and other plan moves in account history."""
     return user_plan_changes(snapshot_users_scd2(Models.from_source(spark, source_dir).landing.users))

@@ -47,6 +47,7 @@ SUBSCRIPTION_OVERLAPS_SQL = with_star("""
 with s as (select user_sk, subscription_sk, start_date,
              coalesce(end_date, date '9999-12-31') as e, end_date is null as open
            from stg_subscriptions where start_date is not null
+             and (end_date is not null or is_active)
              and coalesce(end_date, date '9999-12-31') >= start_date)
 select a.user_sk, a.subscription_sk as subscription_a, b.subscription_sk as subscription_b,
   greatest(a.start_date, b.start_date) as overlap_start,

@@ -52,10 +52,9 @@ def _stamps(as_of: dt.datetime) -> list[Column]:
     return [F.col("_loaded_at").alias("bronze_loaded_at"), clock(as_of).alias("silver_loaded_at")]
 
 
-def stg_users(raw_users: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Clean accounts: normalised email, title-cased name, plan, country."""
-    w = winning_versions(raw_users, "raw_users")
-    return w.select(
+def users_typed(winners: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Type and normalise winning account versions."""
+    return winners.select(
         surrogate_key("raw_id").alias("user_sk"),
         F.col("raw_id").alias("user_nk"),
         F.lower(F.trim("email")).alias("email"),
@@ -69,10 +68,14 @@ def stg_users(raw_users: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def stg_studios(raw_studios: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Clean studios keyed to their owning account (a missing owner still gets a key)."""
-    w = winning_versions(raw_studios, "raw_studios")
-    return w.select(
+def stg_users(raw_users: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Clean accounts: normalised email, title-cased name, plan, country."""
+    return users_typed(winning_versions(raw_users, "raw_users"), as_of)
+
+
+def studios_typed(winners: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Type winning studio versions."""
+    return winners.select(
         surrogate_key("raw_id").alias("studio_sk"),
         F.col("raw_id").alias("studio_nk"),
         surrogate_key("user_id").alias("user_sk"),
@@ -84,6 +87,11 @@ def stg_studios(raw_studios: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
+def stg_studios(raw_studios: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Clean studios keyed to their owning account (a missing owner still gets a key)."""
+    return studios_typed(winning_versions(raw_studios, "raw_studios"), as_of)
+
+
 def recordings_typed(winners: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Type winning recording versions (no status filter)."""
     started = parse_timestamp("started_at")
@@ -115,22 +123,25 @@ def is_completed() -> Column:
     return F.col("status") == F.lit("completed")
 
 
+def completed_typed(winners: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Type the winning recording versions that are completed."""
+    return recordings_typed(winners.where(is_completed()), as_of)
+
+
 def stg_recordings(raw_recordings: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Completed sessions with resolved duration, storage and calendar key.
 
     The status is tested on the winning version's raw text, so ``Completed``
     drops and an older completed version never substitutes for a newer one.
     """
-    w = winning_versions(raw_recordings, "raw_recordings").where(is_completed())
-    return recordings_typed(w, as_of)
+    return completed_typed(winning_versions(raw_recordings, "raw_recordings"), as_of)
 
 
-def stg_participants(raw_participants: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Who took part in each session; anonymous guests keep a NULL account key."""
-    w = winning_versions(raw_participants, "raw_participants")
+def participants_typed(winners: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Type winning participant versions."""
     joined = parse_timestamp("joined_at")
     left = parse_timestamp("left_at")
-    return w.select(
+    return winners.select(
         surrogate_key("raw_id").alias("participant_sk"),
         F.col("raw_id").alias("participant_nk"),
         surrogate_key("recording_id").alias("recording_sk"),
@@ -144,20 +155,24 @@ def stg_participants(raw_participants: DataFrame, as_of: dt.datetime) -> DataFra
     )
 
 
+def stg_participants(raw_participants: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Who took part in each session; anonymous guests keep a NULL account key."""
+    return participants_typed(winning_versions(raw_participants, "raw_participants"), as_of)
+
+
 def subscription_is_active(raw_end: Column, end_date: Column, as_of: dt.datetime) -> Column:
     """Open-ended (raw end NULL) or not yet ended; blank or junk ends are inactive."""
     return F.when(raw_end.isNull(), F.lit(True)).otherwise(
         F.coalesce(end_date >= today(as_of), F.lit(False)))
 
 
-def stg_subscriptions(raw_subscriptions: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Subscriptions with monthly-equivalent revenue and an active flag at ``as_of``."""
-    w = winning_versions(raw_subscriptions, "raw_subscriptions")
+def subscriptions_typed(winners: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Type winning subscription versions."""
     mrr = parse_money("mrr_usd")
     annual = F.lower(F.col("billing_cycle")) == F.lit("annual")
     monthly = F.when(annual, F.round(mrr / F.lit(12).cast("decimal(2,0)"), 2)).otherwise(mrr)
     end_date = parse_date("end_date")
-    return w.select(
+    return winners.select(
         surrogate_key("raw_id").alias("subscription_sk"),
         F.col("raw_id").alias("subscription_nk"),
         surrogate_key("user_id").alias("user_sk"),
@@ -173,6 +188,11 @@ def stg_subscriptions(raw_subscriptions: DataFrame, as_of: dt.datetime) -> DataF
     )
 
 
+def stg_subscriptions(raw_subscriptions: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Subscriptions with monthly-equivalent revenue and an active flag at ``as_of``."""
+    return subscriptions_typed(winning_versions(raw_subscriptions, "raw_subscriptions"), as_of)
+
+
 def refresh_is_active(stg: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Re-evaluate ``is_active`` of stored subscriptions for a new run date.
 

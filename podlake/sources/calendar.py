@@ -1,4 +1,4 @@
-"""The calendar dimension, generated by Spark instead of loaded from a file."""
+"""The calendar dimension, generated by Spark or loaded from a seed file."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podlake.sources.tables import TableStore
+
 CALENDAR_START = dt.date(2020, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
 
@@ -36,8 +38,18 @@ def date_spine(spark: SparkSession, start: dt.date = CALENDAR_START,
             ))
 
 
+#: Column types of the calendar's seed file.
+CALENDAR_TYPES = {"date_key": "int", "date_value": "date", "year": "int", "quarter_num": "int", "month_num": "int",
+                  "week_num": "int", "day_of_week": "int", "is_weekend": "boolean"}
+
+
 def load_seed(spark: SparkSession, path: str, column_types: dict[str, str]) -> DataFrame:
     """Load a seed CSV with a header and fixed column types (no inference)."""
     df = spark.read.option("header", True).csv(path)
     return df.select([F.col(c).try_cast(column_types[c]).alias(c) if c in column_types
                       else F.col(c) for c in df.columns])
+
+
+def load_calendar(store: TableStore, path: str) -> DataFrame:
+    """Replace the stored calendar with the one in a seed file."""
+    return store.write("dim_date", load_seed(store.spark, path, CALENDAR_TYPES))

@@ -6,11 +6,15 @@ Every business column is nullable text exactly as exported; the loader adds
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from podlake.session import shared_folder
+
 LOAD_COLUMNS = ("_loaded_at", "_filename")
 
 # Business columns of each landing table, in table order.
@@ -70,3 +74,17 @@ class Landing:
 def read_landing(spark: SparkSession, source_dir: str) -> Landing:
     """Read all five landing tables from ``<source_dir>/<table>.parquet``."""
     return Landing(*(read_raw(spark, raw_path(source_dir, t), t) for t in RAW_TABLES))
+
+
+def lasting_folder(spark: SparkSession, label: str, source_dir: str) -> str:
+    """The folder under the shared folder where a job keeps its tables for one landing folder, from run to run.
+
+    New landed files leave it as it is. Where the oldest file of a landing table
+    was replaced, the landing history is another one, and so is the folder.
+    """
+    table = F.regexp_extract("path", "(" + "|".join(RAW_TABLES) + r")\.parquet", 1)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load([raw_path(source_dir, t) for t in RAW_TABLES])
+             .groupBy(table.alias("table")).agg(F.min(F.struct("modificationTime", "path", "length")).alias("oldest")))
+    oldest = sorted((r.table, str(r.oldest)) for r in files.collect())
+    history = hashlib.sha1(f"{source_dir.rstrip('/')} {oldest}".encode()).hexdigest()[:12]
+    return f"{shared_folder(spark).rstrip('/')}/podlake/{label}-{history}"

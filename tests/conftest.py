@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 
 from podlake.session import build_session
 
@@ -17,13 +18,15 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tables outlive a session, so every test run gets a new folder inside the shared one.
+    shared = SparkConf().get("spark.checkpoint.dir", "/tmp")
+    os.makedirs(shared, exist_ok=True)
     session = build_session("local[8]", app_name="podlake-tests", extra={
         "spark.ui.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir=shared),
     })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 

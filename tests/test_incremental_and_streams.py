@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from podlake.operators.merge import merge_upsert, merge_with_schema_sync, newer_than, sync_columns
-from podlake.operators.scd2 import apply_snapshot
+from podlake.operators.compare import compare_tables
+from podlake.plans import history, incremental
 from podlake.plans.models import Models
-from podlake.sources.raw import raw_schema
+from podlake.sources.raw import raw_schema, read_landing
 from podlake.sources.tables import TableStore
 from podlake.streaming import jobs
 from podlake.testing import collect_rows
@@ -41,18 +43,91 @@ def test_sync_columns_adds_and_drops(spark):
     assert got == [("a", 1, None), ("b", 2, "x2")]
 
 
-def test_history_snapshot_closes_and_opens(spark):
-    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
-    history = spark.createDataFrame([("u1", "free", t0, t0, None, True)],
-                                    "k string, plan string, updated_at timestamp_ntz, "
-                                    "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean")
-    candidates = spark.createDataFrame([("u1", "pro", t1), ("u2", "free", t0)],
-                                       "k string, plan string, updated_at timestamp_ntz")
-    rows = sorted(apply_snapshot(history, candidates, "k").collect(), key=lambda r: (r.k, r.valid_from))
-    assert [(r.k, r.plan, r.valid_to, r.is_current) for r in rows] == [
-        ("u1", "free", t1, False), ("u1", "pro", None, True), ("u2", "free", None, True)]
-    again = apply_snapshot(history, candidates.where("k = 'u1'").withColumn("updated_at", F.lit(t0)), "k")
-    assert again.count() == 1
+def _user_version(user, plan, updated, loaded):
+    at = lambda day: dt.datetime(2024, 1, day)
+    return (user, None, None, plan, "active", None, None, at(updated).isoformat() if updated else None, at(loaded), "file")
+
+
+def test_history_closes_and_opens_versions(spark, scratch):
+    store = TableStore(spark, scratch)
+
+    def take(*versions):
+        history.take_versions(store, spark.createDataFrame([_user_version(*v) for v in versions], raw_schema("raw_users")))
+        rows = history.stored_history(store).orderBy("user_nk", "valid_from").collect()
+        return [(r.user_nk, r.plan_type, r.valid_from.day, r.valid_to and r.valid_to.day, r.is_current) for r in rows]
+
+    assert take(("u1", "free", 1, 1), (None, "free", 1, 1), ("u3", "free", None, 1)) == [("u1", "free", 1, None, True)]
+    later = take(("u1", "pro", 5, 6), ("u2", "free", 1, 6))
+    assert later == [("u1", "free", 1, 5, False), ("u1", "pro", 5, None, True), ("u2", "free", 1, None, True)]
+    # A repeated row, a late older version and a tie open nothing.
+    assert take(("u1", "pro", 5, 6), ("u1", "team", 3, 7), ("u2", "team", 1, 8)) == later
+    # The other half of a load arrives: both halves are one snapshot.
+    assert take(("u2", "team", 3, 9))[-1] == ("u2", "team", 3, None, True)
+    assert take(("u2", "pro", 4, 9))[-2:] == [("u2", "free", 1, 4, False), ("u2", "pro", 4, None, True)]
+
+
+@pytest.mark.parametrize("portions", [2, 5])
+def test_history_from_portions_in_any_order_equals_a_replay(spark, scratch, portions):
+    users = read_landing(spark, data_dir("odd")).users
+    store = TableStore(spark, scratch, parts=4)
+    part = F.pmod(F.xxhash64("raw_id", "_filename", "updated_at"), F.lit(portions))
+    for i in range(portions):  # rows of one account and of one load time lie in different portions
+        history.take_versions(store, users.where(part == i))
+    assert collect_rows(history.stored_history(store))[1] == collect_rows(history.snapshot_users_scd2(users))[1]
+
+
+def test_a_run_that_dies_between_silver_and_fact_loses_nothing(spark, scratch):
+    raw = read_landing(spark, data_dir("odd")).recordings
+    until = lambda day: raw.where(F.col("_loaded_at") < day)
+    day = dt.datetime(2026, 8, 1)
+    store = TableStore(spark, scratch)
+    for limit in ("2025-01-01", "2025-07-01"):
+        incremental.upsert_silver(store, "stg_recordings", until(limit), day, retract=True)
+        incremental.upsert_fact(store, day, retract=True)
+    before = store.read("fact_recording").count()
+    incremental.upsert_silver(store, "stg_recordings", until("2026-04-01"), day, retract=True)  # and no fact after it
+    store = TableStore(spark, scratch)
+    assert store.read("fact_recording").count() == before
+    incremental.upsert_silver(store, "stg_recordings", until("2026-07-01"), day + dt.timedelta(days=1), retract=True)
+    fact = incremental.upsert_fact(store, day + dt.timedelta(days=1), retract=True)
+    rebuilt = Models(spark, read_landing(spark, data_dir("odd")).where(F.col("_loaded_at") < "2026-07-01"), day).fact_recording
+    stamps = ("silver_loaded_at", "gold_loaded_at")
+    assert collect_rows(fact.drop(*stamps))[1] == collect_rows(rebuilt.drop(*stamps))[1]
+
+
+def test_a_merge_scans_only_newly_landed_rows(spark, scratch):
+    raw = read_landing(spark, data_dir("odd")).users
+    store = TableStore(spark, scratch)
+    incremental.upsert_silver(store, "stg_users", raw.where(F.col("_loaded_at") < "2026-01-01"), dt.datetime(2026, 1, 1))
+    fresh = newer_than(raw, store.loaded_until("latest_raw_users"))
+    assert 0 < fresh.count() < raw.count() / 4
+    assert "PushedFilters: [IsNotNull(_loaded_at), GreaterThanOrEqual(_loaded_at" in fresh._jdf.queryExecution().toString()
+
+
+def test_table_differences(spark):
+    old = spark.createDataFrame([("a", 1, None), ("b", 2, "x"), ("c", None, "y"), ("d", 4, "z")], "k string, v int, w string")
+    new = spark.createDataFrame([("a", 1, None), ("b", 3, "x"), ("c", None, "y"), ("e", 5, "z"), ("f", 6, "z")], "k string, v int, w string")
+    for buckets in (1, 64):
+        assert tuple(compare_tables(old, new, "k", buckets=buckets).first()) == (4, 5, 1, 2, 1)
+        assert tuple(compare_tables(old, new, "k", ["v"], buckets).first()) == (4, 5, 1, 2, 0)
+    moved = spark.createDataFrame([("c", 1, None), ("c2", None, "1")], "k string, v int, w string")
+    assert tuple(compare_tables(old.limit(0), moved, "k").first()) == (0, 2, 0, 2, 0)
+
+
+def test_stored_parts_replace_only_themselves(spark, scratch):
+    store = TableStore(spark, scratch, parts=8)
+    rows = spark.createDataFrame([(f"k{i}", i) for i in range(100)], "k string, v int")
+    store.write("t", rows, key="k")
+    touched = store.touched_parts(rows.where("v = 7"), "k")
+    assert len(touched) == 1
+    store.write("t", store.read("t", touched).withColumn("v", -F.col("v")), key="k", parts=touched,
+                changed=rows.where("v = 7").select(F.col("k").alias("id")))
+    again = TableStore(spark, scratch, parts=8)
+    assert sorted(abs(r.v) for r in again.read("t").collect()) == list(range(100))
+    assert again.read("t").where("v < 0").count() == again.read("t", touched).count() > 0
+    assert again.read("t", version=1).where("v < 0").count() == 0
+    assert [r.id for r in again.changed_since("t", 1).collect()] == ["k7"]
+    assert again.changed_since("t", 0) is None and again.changed_since("t", 2).count() == 0
 
 
 def _split_landing(spark, source, table, folder, months):
@@ -104,13 +179,42 @@ def test_landing_stream_lands_every_row_once(spark, scratch):
     assert collect_rows(got)[1] == collect_rows(want)[1]
 
 
-def test_history_appended_after_a_split_equals_a_full_replay(spark):
-    from podlake.plans.revenue import snapshot_users_scd2
-    from podlake.sources.raw import read_landing
-
-    users = read_landing(spark, data_dir("odd")).users
-    full = snapshot_users_scd2(users)
-    for split in (dt.datetime(2022, 1, 1), dt.datetime(2025, 1, 1)):
-        first = snapshot_users_scd2(users.where(F.col("_loaded_at") <= F.lit(split))).checkpoint(eager=True)
-        appended = snapshot_users_scd2(users, first, split)
-        assert collect_rows(appended)[1] == collect_rows(full)[1]
+def test_text_exports_land_once_with_damaged_records_apart(spark, scratch):
+    """The export files are made up: quoted commas, quotes, line breaks and blanks, and two damaged records."""
+    header = "raw_id,user_id,plan_type,billing_cycle,mrr_usd,start_date,end_date,cancellation_reason\n"
+
+    def export(month, name, text):
+        folder = os.path.join(scratch, "exports", f"export_month={month}")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+            file.write(header + text)
+
+    def land():
+        jobs.land_text(jobs.text_stream(spark, os.path.join(scratch, "exports"), "raw_subscriptions"),
+                       os.path.join(scratch, "bronze"), os.path.join(scratch, "checkpoint"))
+        rows = spark.read.parquet(os.path.join(scratch, "bronze")).collect()
+        assert all(r._loaded_at and r._filename for r in rows)
+        return sorted(((r.raw_id, r.plan_type, r.end_date, r.cancellation_reason, r.bad_record, r.export_month) for r in rows), key=str)
+
+    export("2025-01", "a.csv", 's1,u1," pro ",annual,"1,200.00",2024-01-01,"","said ""no""\nand left"\ndamaged\n')
+    first = land()
+    assert first == sorted([("s1", " pro ", "", 'said "no"\nand left', None, "2025-01"), (None, None, None, None, "damaged", "2025-01")], key=str)
+    assert land() == first
+    export("2025-02", "b.csv", "s2,u2,free,monthly,0,2024-01-01,,\ns2,u2,free,monthly,0,2024-01-01,,\na,b\n")
+    assert land() == sorted(first + [("s2", "free", None, None, None, "2025-02")] * 2 + [(None, None, None, None, "a,b", "2025-02")], key=str)
+
+
+def test_sessions_count_under_the_plan_of_their_time(spark):
+    models = Models.from_source(spark, data_dir("odd"))
+    versions = history.snapshot_users_scd2(models.landing.users)
+    got = {(r.year_month, r.plan_type): (r.sessions, r.hosts, r.minutes)
+           for r in history.monthly_activity_by_plan(models.fact_recording, versions).collect()}
+    known = {}
+    for v in versions.collect():
+        known.setdefault(v.user_sk, []).append(v)
+    want = {}
+    for s in models.fact_recording.where("started_at is not null").collect():
+        plan = [v.plan_type for v in known.get(s.host_user_sk, [])
+                if v.valid_from <= s.started_at and (v.valid_to is None or s.started_at < v.valid_to)]
+        want.setdefault((s.started_at.strftime("%Y-%m"), plan[0] if plan else "unknown"), []).append(s)
+    assert got == {k: (len(v), len({s.host_user_sk for s in v}), sum(s.duration_minutes or 0 for s in v)) for k, v in want.items()}
