@@ -81,6 +81,10 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+#: Kinds of rules that look at one row alone.
+ROW_KINDS = ("not_null", "accepted_values", "between")
+
+
 def _row_condition(rule: Rule) -> Column:
     c = F.col(rule.column)
     if rule.kind == "not_null":
@@ -93,14 +97,33 @@ def _row_condition(rule: Rule) -> Column:
     raise ValueError(rule.kind)
 
 
-def run_rules(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: failing row count and pass/fail status."""
+def row_conditions(rules: Sequence[Rule]) -> dict[str, dict[str, Column]]:
+    """Per table, the condition of a bad row for each rule that looks at one row alone."""
+    found: dict[str, dict[str, Column]] = {}
+    for r in rules:
+        if r.kind in ROW_KINDS:
+            found.setdefault(r.table, {})[r.rule_id] = _row_condition(r)
+    return found
+
+
+def run_rules(tables: dict[str, DataFrame], rules: Sequence[Rule],
+              counted: dict[str, dict[str, int]] | None = None) -> DataFrame:
+    """One row per rule: failing row count and pass/fail status.
+
+    ``counted`` holds, per table, failing rows that were counted while the table
+    was written; those rules need no scan.
+    """
     frames: list[DataFrame] = []
     by_table: dict[str, list[Rule]] = {}
     for r in rules:
-        if r.kind in ("not_null", "accepted_values", "between"):
+        if r.kind in ROW_KINDS:
             by_table.setdefault(r.table, []).append(r)
     for table, table_rules in by_table.items():
+        known = (counted or {}).get(table, {})
+        if all(r.rule_id in known for r in table_rules):
+            frames.append(tables[table].sparkSession.createDataFrame(
+                [(r.rule_id, r.table, r.column, r.kind, known[r.rule_id]) for r in table_rules], REPORT_SCHEMA))
+            continue
         aggs = [F.count_if(_row_condition(r)).alias(f"r{i}") for i, r in enumerate(table_rules)]
         counts = tables[table].agg(*aggs)
         stack = ", ".join(f"'{r.rule_id}', '{r.table}', '{r.column}', '{r.kind}', r{i}"

@@ -221,9 +221,12 @@ def zero_paid_mrr(stg_subscriptions: DataFrame) -> DataFrame:
             .select("subscription_sk", "user_sk", "plan_type", "mrr_usd_normalised"))
 
 
-def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """The full data-test suite: one pass/fail line per rule and assertion."""
-    rules = run_rules(tables, RULES)
+def quality_report(tables: dict[str, DataFrame], counted: dict[str, dict[str, int]] | None = None) -> DataFrame:
+    """The full data-test suite: one pass/fail line per rule and assertion.
+
+    ``counted`` holds failing rows that were already counted while tables were written.
+    """
+    rules = run_rules(tables, RULES, counted)
     assertions = [
         ("negative_durations", "fact_recording", "duration_seconds",
          negative_durations(tables["fact_recording"])),

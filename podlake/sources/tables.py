@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import uuid
 from functools import reduce
 from operator import or_
@@ -28,6 +29,7 @@ PARTS = 16
 
 _MANIFEST_SCHEMA = ("table_name string, version long, folder string, parts array<int>, schema string, "
                     "logged boolean, positions map<string,long>, loaded_until timestamp_ntz, committed_at timestamp_ntz")
+_Commit = T.Row(*(field.split()[0] for field in _MANIFEST_SCHEMA.split(", ")))
 
 
 class TableStore:
@@ -35,6 +37,11 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str, parts: int = PARTS):
         self.spark, self.root, self.parts = spark, root.rstrip("/"), parts
+        #: Conditions of bad rows per table and rule. They are counted while a whole table is written, without a scan
+        #: of their own; the counts are then in ``failing_rows``.
+        self.row_checks: dict[str, dict[str, Column]] = {}
+        self.failing_rows: dict[str, dict[str, int]] = {}
+        self._committing = threading.Lock()
         try:
             commits = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{self.root}/_manifest").orderBy("version").collect()
         except AnalysisException as missing:
@@ -94,29 +101,34 @@ class TableStore:
 
     def write(self, name: str, rows: DataFrame, key: str | None = None, parts: list[int] | None = None,
               changed: DataFrame | None = None, positions: dict[str, int] | None = None,
-              loaded_until: dt.datetime | None = None, observation: Observation | None = None, **metrics: Column) -> DataFrame:
+              loaded_until: dt.datetime | None = None) -> DataFrame:
         """Replace a table, or only ``parts`` of it, and return the stored table.
 
         ``changed`` lists the keys that differ from before; without it, readers of
-        the log take the whole table again. ``metrics`` are aggregates over the
-        written rows, computed while writing and found in ``observation`` after.
+        the log take the whole table again. Tables can be written from several
+        threads at once, each table from one.
         """
         folder = f"{self.version(name) + 1:06d}-{uuid.uuid4().hex[:8]}"
         schema = rows.drop("_part").schema.json()
-        if observation is not None:
-            rows = rows.observe(observation, *[value.alias(label) for label, value in metrics.items()])
+        conditions = self.row_checks.get(name, {}) if parts is None else {}
+        if conditions:
+            seen = Observation()
+            rows = rows.observe(seen, *[F.count_if(bad).alias(rule) for rule, bad in conditions.items()])
         if "_part" not in rows.columns:
             rows = rows.withColumn("_part", self.part_of(key) if key else F.lit(0))
         if changed is not None:
             changed.write.parquet(f"{self.root}/_changes/{name}/{folder}")
         rows.write.partitionBy("_part").parquet(f"{self.root}/{name}/_version={folder}")
+        self.failing_rows.pop(name, None)
+        if conditions:
+            self.failing_rows[name] = seen.get
         before = self._commits.get(name, [])
         commit = (name, self.version(name) + 1, folder, parts, schema, changed is not None,
                   {**(before[-1].positions if before else {}), **(positions or {})},
                   loaded_until or (before[-1].loaded_until if before else None), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        row = self.spark.createDataFrame([commit], _MANIFEST_SCHEMA).coalesce(1)
-        row.write.mode("append").parquet(f"{self.root}/_manifest")
-        self._commits.setdefault(name, []).append(T.Row(*T._parse_datatype_string(_MANIFEST_SCHEMA).names)(*commit))
+        with self._committing:
+            self.spark.createDataFrame([commit], _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
+        self._commits.setdefault(name, []).append(_Commit(*commit))
         return self.read(name)
 
     def changed_since(self, name: str, version: int) -> DataFrame | None:

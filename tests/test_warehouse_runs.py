@@ -8,7 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from podlake.plans import warehouse
-from podlake.plans.quality import RULES
+from podlake.plans.models import StoredModels
+from podlake.plans.quality import RULES, quality_report, tables_of
 from podlake.session import run_clock
 from podlake.sources.raw import read_landing
 from podlake.sources.tables import TableStore
@@ -32,6 +33,11 @@ def test_full_build_then_incremental_runs_agree(spark, scratch):
     assert len(steps) == 14 and len(tests) == len(RULES) + 3
     assert {r.status for r in tests} <= {"pass", "fail"}
 
+    # Counting bad rows while tables are written gives what a scan of the stored tables gives.
+    scanned = quality_report(tables_of(StoredModels(spark, landing, as_of, full)))
+    assert set(full.failing_rows) >= {"stg_users", "dim_user", "fact_recording"}
+    assert {(r.rule_id, r.failing_rows) for r in scanned.collect()} == {(r.object_name, r.rows) for r in tests}
+
     inc = TableStore(spark, os.path.join(scratch, "incremental"))
     first = warehouse.incremental_run(spark, landing, inc, as_of).collect()
     second = warehouse.incremental_run(spark, landing, inc, as_of).collect()
