@@ -1,11 +1,11 @@
 """Removal of runs of lines that an earlier document, or an earlier part of the same one, already has.
 
-Runs are compared by prefix doubling over line ids: the name of a run of 2k
-lines is made of the names of its two halves. Places that share the name of a
-run of ``min_lines`` lines form one interval of the suffix array whose longest
-common prefix has at least that length; windows of an interval that overlap or
-touch join into the maximal repeated run. Names are built inside each row, so
-one shuffle of (name, place) stands for all rounds.
+Runs are compared by prefix doubling over line ids: the name of a run of lines
+is made of the names of its two halves. Places that share a name form one
+interval of the suffix array, whose common prefix is at least as long as the
+run. The shortest runs that count are looked up this way; those that overlap or
+touch join into the maximal repeated run, so longer names are not needed. They
+are made inside each row, and only names and places are shuffled.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podlake.llm.texts import lines
+from podlake.llm.texts import count_words, lines, stored
 
-#: Shorter runs of repeated lines stay.
+#: A repeated run counts if it has this many lines ...
 MIN_LINES = 3
+#: ... or this many words, even on one line.
+MIN_WORDS = 50
 
 
 def run_names(line_ids: Column, length: int) -> Column:
@@ -34,50 +36,76 @@ def run_names(line_ids: Column, length: int) -> Column:
     return names
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Where later copies of runs of ``min_lines`` lines start.
+def _places(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Runs of ``min_lines`` lines, and shorter ones with enough words; longer runs consist of these.
 
-    Returns ``doc_id``, ``text_hash`` and ``starts`` (sorted line numbers from
-    0), for documents that have any. The first copy is the one with the smallest
-    ``doc_id``, then ``text_hash``, then line; copies that overlap the first one
-    do not count. Rows with equal ``doc_id`` and text count as one document.
+    Columns: ``doc_id``, ``text_hash``, ``line`` (from 0), ``size`` in lines and ``name``.
+    """
+    own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), lines(F.col("text")).alias("lines"))
+    own = own.select("doc_id", "text_hash", F.transform("lines", lambda line: F.xxhash64(line)).alias("ids"),
+                     F.transform("lines", count_words).alias("words"))
+
+    def runs(size: int) -> Column:
+        named = F.transform(run_names(F.col("ids"), size), lambda name, i: F.struct(
+            i.alias("line"), F.lit(size).alias("size"), F.xxhash64(F.lit(size), name).alias("name")))
+        if size == min_lines:
+            return named
+        words = lambda run: sum((F.get("words", run["line"] + k) for k in range(1, size)), F.get("words", run["line"]))
+        return F.filter(named, lambda run: words(run) >= min_words)
+
+    return own.select("doc_id", "text_hash", F.explode(F.concat(*[runs(size) for size in range(1, min_lines + 1)])).alias("run")).select(
+        "doc_id", "text_hash", "run.*")
+
+
+def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """Lines of later copies of repeated runs.
+
+    The first copy of a run is the one with the smallest ``doc_id``, then
+    ``text_hash``, then line; copies that overlap it do not count. A run goes
+    only where its first copy stays whole: if that one overlaps a copy of
+    something earlier, all copies stay. Lines left twice then lie in stretches
+    too short to count. Rows with equal ``doc_id`` and text count as one document.
+
+    Returns ``doc_id``, ``text_hash`` and ``gone``, the sorted line numbers from 0, for documents that have any.
     """
-    ids = F.transform(lines(F.col("text")), lambda line: F.xxhash64(line))
     key = ["doc_id", "text_hash"]
-    places = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
-                         F.posexplode(run_names(ids, min_lines)).alias("line", "name"))
-    first = places.groupBy("name").agg(F.min(F.struct(*key, "line")).alias("first"), F.count(F.lit(1)).alias("n")).where(
-        "n > 1")
+    places = _places(docs, min_lines, min_words)
     here = F.struct(*key, "line")
+    first = places.groupBy("name").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first < last").drop("last")
     apart = (~F.col("doc_id").eqNullSafe(F.col("first.doc_id")) | (F.col("text_hash") != F.col("first.text_hash"))
-             | (F.col("line") >= F.col("first.line") + min_lines))
-    return places.join(first, "name").where((here != F.col("first")) & apart).groupBy(*key).agg(
-        F.sort_array(F.collect_set("line")).alias("starts"))
+             | (F.col("line") >= F.col("first.line") + F.col("size")))
+    copies = stored(places.join(first, "name").where((here != F.col("first")) & apart), "line-copies")
+
+    each = lambda start: F.explode(F.sequence(start, start + F.col("size") - 1)).alias("line")
+    lost = copies.select(*key, each(F.col("line"))).distinct()
+    kept = copies.select("name", "size", "first").distinct().select("name", "first.doc_id", "first.text_hash", each(F.col("first.line")))
+    damaged = kept.alias("k").join(lost.alias("l"), F.col("k.doc_id").eqNullSafe(F.col("l.doc_id")) & (
+        F.col("k.text_hash") == F.col("l.text_hash")) & (F.col("k.line") == F.col("l.line"))).select("name").distinct()
+    return copies.join(damaged, "name", "left_anti").select(*key, each(F.col("line"))).groupBy(*key).agg(
+        F.sort_array(F.collect_set("line")).alias("gone"))
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """All documents with later copies of line runs deleted from ``text``.
+def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, counts: bool = True) -> DataFrame:
+    """All documents with later copies of line runs deleted from ``text``; other columns stay as they are.
 
-    Adds ``n_lines`` and ``n_removed``. Of every repeated run one copy stays
-    somewhere in the corpus. A text all of whose lines go becomes empty; a null
-    text stays null. Input columns named like the added ones are replaced.
+    With ``counts``, adds ``n_lines`` and ``n_removed``, which replace columns of
+    that name. Every deleted run still stands whole in some document. A text all
+    of whose lines go becomes empty; a null text stays null.
     """
-    runs = repeated_runs(docs, min_lines).alias("r")
-    docs = docs.drop("n_lines", "n_removed")
     joined = docs.alias("d").join(
-        runs, F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
+        repeated_lines(docs, min_lines, min_words).alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
         & (F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("r.text_hash")), "left")
-    starts, all_lines = F.col("r.starts"), lines(F.col("d.text"))
-    stretch = F.sequence(F.lit(0), F.size(starts))  # what lies before each start, and after the last
+    gone, all_lines = F.col("r.gone"), lines(F.col("d.text"))
 
     def between(parts: Column) -> Column:
-        begin = lambda i: F.when(i == 0, 0).otherwise(F.get(starts, i - 1) + min_lines)
-        return F.flatten(F.transform(stretch, lambda i: F.slice(
-            parts, begin(i) + 1, F.greatest(F.coalesce(F.get(starts, i), F.size(parts)) - begin(i), F.lit(0)))))
-
-    left = F.when(starts.isNotNull(), between(all_lines))
-    columns = [F.when(F.col("kept_lines").isNull(), F.col("text")).otherwise(F.array_join("kept_lines", "\n")).alias("text")
-               if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(F.col("d.*"), left.alias("kept_lines")).select(
-        *columns, F.size(lines(F.col("text"))).cast("long").alias("n_lines"),
-        F.coalesce(F.size(lines(F.col("text"))) - F.size("kept_lines"), F.lit(0)).cast("long").alias("n_removed"))
+        """What lies before each deleted line, and after the last."""
+        begin = lambda i: F.when(i == 0, 0).otherwise(F.get(gone, i - 1) + 1)
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), lambda i: F.slice(
+            parts, begin(i) + 1, F.coalesce(F.get(gone, i), F.size(parts)) - begin(i))))
+
+    left = F.when(gone.isNotNull(), F.array_join(between(all_lines), "\n")).otherwise(F.col("d.text"))
+    columns = [left.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns if not counts or c not in ("n_lines", "n_removed")]
+    if counts:
+        columns += [F.size(all_lines).cast("long").alias("n_lines"), F.when(gone.isNull(), 0).otherwise(F.size(gone)).cast("long").alias("n_removed")]
+    return joined.select(*columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -12,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from podlake.llm import jobs
+from podlake.llm import jobs, line_runs
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -109,16 +110,30 @@ def test_source_mixture(spark, folder, docs):
     assert {i: r.taken for i, r in found.items()} == {i: r.taken for i, r in again.items()}
 
 
+def lines_to_delete(texts: dict) -> dict:
+    """Later copies of runs of three lines, or of fewer with 50 words, whose first copy holds no line of another later copy."""
+    first, copies = {}, []
+    for doc_id in sorted(texts):
+        lines = (texts[doc_id] or "").split("\n")
+        for k in range(len(lines)):
+            for size in (1, 2, 3):
+                run = tuple(lines[k:k + size])
+                if len(run) == size and (size == 3 or sum(len(WORD.findall(line)) for line in run) >= 50):
+                    place = first.setdefault(run, (doc_id, k))
+                    if place[0] != doc_id or k >= place[1] + size:
+                        copies.append((place, doc_id, k, size))
+    later = {(doc_id, k + i) for _, doc_id, k, size in copies for i in range(size)}
+    drop = defaultdict(set)
+    for (source, start), doc_id, k, size in copies:
+        if not any((source, start + i) in later for i in range(size)):
+            drop[doc_id] |= set(range(k, k + size))
+    return drop
+
+
 def test_line_runs(spark, folder, docs):
     found = by_id(jobs.deduplicated_lines(spark, folder))
     assert found.keys() == docs.keys()
-    first, drop = {}, defaultdict(set)
-    for doc_id in sorted(docs):
-        lines = (docs[doc_id].text or "").split("\n")
-        for k in range(len(lines) - 2):
-            place = first.setdefault(tuple(lines[k:k + 3]), (doc_id, k))
-            if place[0] != doc_id or k >= place[1] + 3:
-                drop[doc_id] |= {k, k + 1, k + 2}
+    drop = lines_to_delete({doc_id: row.text for doc_id, row in docs.items()})
     for doc_id, row in found.items():
         lines = (docs[doc_id].text or "").split("\n")
         assert row.n_lines == len(lines) and row.n_removed == len(drop[doc_id])
@@ -126,6 +141,34 @@ def test_line_runs(spark, folder, docs):
         assert row.text == (kept if docs[doc_id].text is not None else None)
 
 
+def without_runs(spark, texts):
+    docs = spark.createDataFrame([(i, text, "n", 1, "g") for i, text in enumerate(texts)], "doc_id long, text string, n_lines string, line int, gone string")
+    kept = line_runs.remove_repeated_runs(docs, counts=False)
+    assert kept.columns == docs.columns and kept.where("n_lines = 'n' and line = 1 and gone = 'g'").count() == len(texts)
+    return [r.text for r in kept.orderBy("doc_id").collect()]
+
+
+def test_every_deleted_run_still_stands_somewhere(spark):
+    assert without_runs(spark, ["b\nc\nd", "a\nb\nc\nd", "x\na\nb\nc\ny"]) == ["b\nc\nd", "a", "x\na\nb\nc\ny"]
+    pick = random.Random(3)
+    texts = ["\n".join(pick.choices("abcd", k=pick.randint(0, 12))) for _ in range(60)]
+    left, drop = without_runs(spark, texts), lines_to_delete(dict(enumerate(texts)))
+    whole = {tuple(text.split("\n")[k:k + 3]) for i, text in enumerate(texts) for k in range(text.count("\n") - 1)
+             if not drop[i] & {k, k + 1, k + 2}}
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        assert left[i] == "\n".join(line for k, line in enumerate(lines) if k not in drop[i])
+        for k in drop[i]:
+            assert any(tuple(lines[s:s + 3]) in whole for s in range(max(0, k - 2), k + 1))
+
+
+def test_long_single_lines_are_deduplicated(spark):
+    """Made-up documents of one or two lines; a null, an empty and a short one stay as they are."""
+    long = " ".join(f"word{i}" for i in range(300))
+    assert without_runs(spark, [long, long, "short", "short", None, "", "", "new\n" + long]) == [
+        long, "", "short", "short", None, "", "", "new"]
+
+
 def test_nearest_vectors(spark, folder):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
     usable = {i: np.floor(256 * np.array(v, float)) for i, v in rows
