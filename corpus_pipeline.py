@@ -24,7 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without runs of lines that an earlier document has."""
-    return line_runs.remove_repeated_runs(docs).select(docs.columns)
+    return line_runs.remove_repeated_runs(docs, counts=False)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
