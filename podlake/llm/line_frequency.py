@@ -13,9 +13,12 @@ MIN_WORDS = 50
 #: A document fails if over this share of its words lies in repeated three-word windows.
 MAX_REPEATED_SHARE = 0.5
 #: A line is boilerplate if more than this share of a host's distinct documents has it ...
-MAX_LINE_SHARE = 0.2
-#: ... and more than this many do.
+MAX_LINE_SHARE = 0.01
+#: ... and more than this many do. In sources of 500 to 18,000 texts, licence lines stand in about 12% of them, other
+#: repeated sentences in 1 to 4%, and everything else below both limits.
 MAX_LINE_DOCUMENTS = 10
+#: Shorter lines, such as headings and greetings, are common without being boilerplate.
+MIN_LINE_WORDS = 5
 #: A document is depleted if less than this share of its words remains without boilerplate.
 MIN_REMAINING_SHARE = 0.3
 
@@ -71,13 +74,13 @@ def base_counts(docs: DataFrame) -> DataFrame:
 
 def judge_documents(docs: DataFrame, host: str = "source", max_line_share: float = MAX_LINE_SHARE,
                     max_line_documents: int = MAX_LINE_DOCUMENTS,
-                    min_remaining_share: float = MIN_REMAINING_SHARE) -> DataFrame:
+                    min_remaining_share: float = MIN_REMAINING_SHARE, min_line_words: int = MIN_LINE_WORDS) -> DataFrame:
     """Judge every document by its own counts and by its lines' frequency in its host.
 
     Normalised lines are hashed, and the distinct texts of a host that hold each
     line are counted (exact copies count once, so copying does not turn a
-    document into boilerplate). Lines above both limits are removed; a document
-    of which less than ``min_remaining_share`` of the words remains is depleted.
+    document into boilerplate). Lines above both limits with at least
+    ``min_line_words`` words are removed; a document of which less than ``min_remaining_share`` of the words remains is depleted.
 
     Returns one row per input row: ``doc_id``, ``host``, ``text_hash``, the base
     counts, ``base_failed``, ``removed_lines`` (hashes), ``removed_words`` and
@@ -85,7 +88,7 @@ def judge_documents(docs: DataFrame, host: str = "source", max_line_share: float
     """
     counted = materialise(base_counts(docs.select("doc_id", "text", F.col(host).alias("host"))))
     key = ["doc_id", "host", "text_hash"]
-    found = counted.select(*key, F.explode("lines").alias("l")).groupBy(*key, F.col("l.line").alias("line")).agg(
+    found = counted.select(*key, F.explode("lines").alias("l")).where(F.col("l.n") >= min_line_words).groupBy(*key, F.col("l.line").alias("line")).agg(
         F.sum("l.n").alias("n"), F.count(F.lit(1)).alias("times"))
     texts = found.groupBy("host", "line", "text_hash").agg(F.lit(1).alias("one"))
     hosts = counted.groupBy("host", "text_hash").agg(F.lit(1).alias("one")).groupBy("host").agg(

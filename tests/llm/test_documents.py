@@ -13,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from podlake.llm import jobs, line_runs
+from podlake.llm import jobs, line_frequency, line_runs
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -180,3 +180,33 @@ def test_nearest_vectors(spark, folder):
     for query, best in found.items():
         scores = sorted((-int(v @ usable[query]), i) for i, v in usable.items() if i != query)[:5]
         assert [best[k] for k in sorted(best)] == [(i, -s) for s, i in scores]
+
+
+def test_lines_that_a_source_repeats_are_removed(spark):
+    """Made-up documents: a large source with a footer on 4% of its texts, and sources in which the same line is rare."""
+    pick = random.Random(8)
+    sentence = lambda n: " ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(n))
+    footer, heading = "All rights reserved by Example {} Ltd", "Read more"
+    rows = []
+    for i in range(400):
+        body = [sentence(12) for _ in range(8)] + [heading]
+        if i % 25 == 0:
+            body.insert(4, footer.format(1990 + i % 30).upper() if i % 2 else "  " + footer.format(2001).replace(" ", "  "))
+        rows.append((i, "\n".join(body), "large"))
+    rows += [(400 + i, "\n".join([sentence(12) for _ in range(8)] + [footer.format(7777)] * (i < 9)), None) for i in range(100)]
+    rows.append((500, "\n".join([sentence(14)] + [footer.format(1234)] * 12), "large"))  # hardly anything but the footer
+    rows += [(501 + i, rows[0][1], "copies") for i in range(50)]  # one text, however often it is there
+    verdicts = by_id(line_frequency.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+
+    shape = lambda line: re.sub(r"\s+", " ", re.sub("[0-9]", "0", line.strip().lower()))
+    texts = defaultdict(set)
+    for _, text, source in rows:
+        texts[source].add(text)
+    standing = {source: Counter(line for text in own for line in {shape(line) for line in text.split("\n")}) for source, own in texts.items()}
+    for doc_id, text, source in rows:
+        common = [len(line.split()) for line in text.split("\n") if len(line.split()) >= 5
+                  and standing[source][shape(line)] > max(10, 0.01 * len(texts[source]))]
+        row, words = verdicts[doc_id], len(text.split())
+        assert row.removed_words == sum(common)
+        assert row.kept == (not row.base_failed and words - sum(common) >= 0.3 * words)
+    assert verdicts[0].removed_words == 7 and verdicts[400].removed_words == 0 and not verdicts[500].kept
