@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podlake.llm.texts import count_words, lines, stored
+from podlake.llm.texts import lines, stored
 
 #: A repeated run counts if it has this many lines ...
 MIN_LINES = 3
-#: ... or this many words, even on one line.
-MIN_WORDS = 50
+#: ... or this many characters, about 50 words, even on one line.
+MIN_CHARACTERS = 250
 
 
 def run_names(line_ids: Column, length: int) -> Column:
@@ -36,29 +36,30 @@ def run_names(line_ids: Column, length: int) -> Column:
     return names
 
 
-def _places(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Runs of ``min_lines`` lines, and shorter ones with enough words; longer runs consist of these.
+def _places(docs: DataFrame, min_lines: int, min_characters: int) -> DataFrame:
+    """Runs of ``min_lines`` lines, and shorter ones with enough characters; longer runs consist of these.
 
     Columns: ``doc_id``, ``text_hash``, ``line`` (from 0), ``size`` in lines and ``name``.
     """
     own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", F.xxhash64("text").alias("text_hash"), lines(F.col("text")).alias("lines"))
     own = own.select("doc_id", "text_hash", F.transform("lines", lambda line: F.xxhash64(line)).alias("ids"),
-                     F.transform("lines", count_words).alias("words"))
+                     F.transform("lines", lambda line: F.length(line)).alias("lengths"))
 
     def runs(size: int) -> Column:
         named = F.transform(run_names(F.col("ids"), size), lambda name, i: F.struct(
             i.alias("line"), F.lit(size).alias("size"), F.xxhash64(F.lit(size), name).alias("name")))
         if size == min_lines:
             return named
-        words = lambda run: sum((F.get("words", run["line"] + k) for k in range(1, size)), F.get("words", run["line"]))
-        return F.filter(named, lambda run: words(run) >= min_words)
+        length = lambda run: sum((F.get("lengths", run["line"] + k) for k in range(1, size)), F.get("lengths", run["line"]))
+        return F.filter(named, lambda run: length(run) >= min_characters)
 
-    return own.select("doc_id", "text_hash", F.explode(F.concat(*[runs(size) for size in range(1, min_lines + 1)])).alias("run")).select(
-        "doc_id", "text_hash", "run.*")
+    short = F.exists("lengths", lambda length: length >= -(-min_characters // max(min_lines - 1, 1)))  # else no shorter run counts
+    found = F.when(short, F.concat(*[runs(size) for size in range(1, min_lines + 1)])).otherwise(runs(min_lines))
+    return own.select("doc_id", "text_hash", F.explode(found).alias("run")).select("doc_id", "text_hash", "run.*")
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_characters: int = MIN_CHARACTERS) -> DataFrame:
     """Lines of later copies of repeated runs.
 
     The first copy of a run is the one with the smallest ``doc_id``, then
@@ -70,7 +71,7 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int =
     Returns ``doc_id``, ``text_hash`` and ``gone``, the sorted line numbers from 0, for documents that have any.
     """
     key = ["doc_id", "text_hash"]
-    places = _places(docs, min_lines, min_words)
+    places = stored(_places(docs, min_lines, min_characters), "line-runs")
     here = F.struct(*key, "line")
     first = places.groupBy("name").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first < last").drop("last")
     apart = (~F.col("doc_id").eqNullSafe(F.col("first.doc_id")) | (F.col("text_hash") != F.col("first.text_hash"))
@@ -86,7 +87,7 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int =
         F.sort_array(F.collect_set("line")).alias("gone"))
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, counts: bool = True) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_characters: int = MIN_CHARACTERS, counts: bool = True) -> DataFrame:
     """All documents with later copies of line runs deleted from ``text``; other columns stay as they are.
 
     With ``counts``, adds ``n_lines`` and ``n_removed``, which replace columns of
@@ -94,7 +95,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words:
     of whose lines go becomes empty; a null text stays null.
     """
     joined = docs.alias("d").join(
-        repeated_lines(docs, min_lines, min_words).alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
+        repeated_lines(docs, min_lines, min_characters).alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
         & (F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("r.text_hash")), "left")
     gone, all_lines = F.col("r.gone"), lines(F.col("d.text"))
 

@@ -111,14 +111,14 @@ def test_source_mixture(spark, folder, docs):
 
 
 def lines_to_delete(texts: dict) -> dict:
-    """Later copies of runs of three lines, or of fewer with 50 words, whose first copy holds no line of another later copy."""
+    """Later copies of runs of three lines, or of fewer with 250 characters, whose first copy holds no line of another later copy."""
     first, copies = {}, []
     for doc_id in sorted(texts):
         lines = (texts[doc_id] or "").split("\n")
         for k in range(len(lines)):
             for size in (1, 2, 3):
                 run = tuple(lines[k:k + size])
-                if len(run) == size and (size == 3 or sum(len(WORD.findall(line)) for line in run) >= 50):
+                if len(run) == size and (size == 3 or sum(map(len, run)) >= 250):
                     place = first.setdefault(run, (doc_id, k))
                     if place[0] != doc_id or k >= place[1] + size:
                         copies.append((place, doc_id, k, size))
