@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podlake.llm import line_frequency, line_runs, mixture, near_duplicates, pieces
-from podlake.session import fresh_run_folder
+from podlake.session import fresh_run_folder, release_finished
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,6 +29,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    release_finished(spark)  # this stage shuffles most
     return near_duplicates.keep_representatives(docs)
 
 

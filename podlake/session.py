@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,3 +115,13 @@ def materialise(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished work now.
+
+    It does so once the driver's JVM has collected the plans that made them,
+    which may take long where the driver has memory to spare and disks do not.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
