@@ -43,6 +43,33 @@ def signup_cohort_activity(dim_user_df: DataFrame, fact: DataFrame) -> DataFrame
                     (F.col("active_users") / F.col("cohort_size")).cast("double").alias("retention")))
 
 
+def studio_retention_cohorts(stg_studios: DataFrame, fact: DataFrame) -> DataFrame:
+    """Studios of each creation month still hosting sessions N months later."""
+    studios = stg_studios.where(F.col("created_at").isNotNull()).select(
+        "studio_sk", F.date_format("created_at", "yyyy-MM").alias("cohort_month"), _month_index(F.col("created_at")).alias("cohort_index"))
+    sizes = studios.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    studio_months = fact.where(F.col("started_at").isNotNull()).groupBy(
+        "studio_sk", _month_index(F.col("started_at")).alias("session_index")).agg(F.count("recording_sk").alias("sessions"))
+    return (studio_months.join(studios, "studio_sk")
+            .withColumn("months_since_creation", (F.col("session_index") - F.col("cohort_index")).cast("int"))
+            .where(F.col("months_since_creation") >= 0)
+            .groupBy("cohort_month", "months_since_creation")
+            .agg(F.count("studio_sk").alias("active_studios"), F.sum("sessions").alias("sessions"))
+            .join(sizes, "cohort_month")
+            .select("cohort_month", "months_since_creation", "cohort_size", "active_studios", "sessions",
+                    (F.col("active_studios") / F.col("cohort_size")).cast("double").alias("retention")))
+
+
+def participant_time_by_role_monthly(stg_participants: DataFrame) -> DataFrame:
+    """Participations, sessions and time spent per month of joining and role; negative times are left out."""
+    seconds = F.when(F.col("session_duration_seconds") >= 0, F.col("session_duration_seconds"))
+    return (stg_participants.where(F.col("joined_at").isNotNull())
+            .groupBy(F.date_format("joined_at", "yyyy-MM").alias("year_month"), "participant_role")
+            .agg(F.count(F.lit(1)).alias("participations"), F.countDistinct("recording_sk").alias("sessions"),
+                 F.coalesce(F.sum(seconds), F.lit(0)).cast("bigint").alias("total_seconds"),
+                 F.avg(seconds).alias("avg_seconds")))
+
+
 def _newly_covered(host_days: DataFrame, span: int) -> DataFrame:
     """Day deltas for the distinct-hosts count over trailing ``span``-day windows.
 
@@ -285,3 +312,14 @@ def host_session_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def recording_storage_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole-table storage rank and share of every session."""
     return recording_storage_rank(Models.from_source(spark, source_dir).fact_recording)
+
+
+def studio_retention_cohorts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Studios still active N months after they were created."""
+    m = Models.from_source(spark, source_dir)
+    return studio_retention_cohorts(m.stg_studios, m.fact_recording)
+
+
+def participant_time_by_role_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly time in sessions per participant role."""
+    return participant_time_by_role_monthly(Models.from_source(spark, source_dir).stg_participants)

@@ -112,3 +112,20 @@ select recording_sk, studio_sk, storage_mb,
   rank() over (order by storage_mb desc) as storage_rank,
   cast(storage_mb as double) / sum(cast(storage_mb as double)) over () as storage_share
 from fact_recording where storage_mb is not null""", "fact_recording")
+
+STUDIO_RETENTION_COHORTS_SQL = with_star("""
+with sizes as (select strftime(created_at, '%Y-%m') as m, count(*) as n from stg_studios where created_at is not null group by 1),
+hosted as (select strftime(s.created_at, '%Y-%m') as m, f.studio_sk, f.recording_sk,
+    date_diff('month', date_trunc('month', s.created_at), date_trunc('month', f.started_at)) as later
+  from fact_recording f join stg_studios s using (studio_sk) where s.created_at is not null and f.started_at is not null)
+select hosted.m as cohort_month, cast(later as integer) as months_since_creation, any_value(n) as cohort_size,
+  count(distinct studio_sk) as active_studios, count(distinct recording_sk) as sessions,
+  count(distinct studio_sk) / any_value(n) as retention
+from hosted join sizes on sizes.m = hosted.m where later >= 0 group by 1, 2""", "stg_studios", "fact_recording")
+
+PARTICIPANT_TIME_BY_ROLE_MONTHLY_SQL = with_star("""
+select strftime(joined_at, '%Y-%m') as year_month, participant_role, count(*) as participations,
+  count(distinct recording_sk) as sessions,
+  cast(coalesce(sum(session_duration_seconds) filter (session_duration_seconds >= 0), 0) as bigint) as total_seconds,
+  avg(session_duration_seconds) filter (session_duration_seconds >= 0) as avg_seconds
+from stg_participants where joined_at is not null group by 1, 2""", "stg_participants")
