@@ -1,7 +1,8 @@
 """Runnable jobs for the silver tables, the star schema and the KPI views.
 
-Each job takes a session and the folder holding the landing tables. Table
-jobs replace their table in the stored warehouse and return it; KPI jobs publish a temporary view computed on read.
+Each job takes a session and the folder holding the landing tables. Table jobs
+replace their table in the stored warehouse and return it; KPI jobs publish a
+temporary view computed on read.
 """
 
 from __future__ import annotations
