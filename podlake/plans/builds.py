@@ -75,6 +75,11 @@ def build_fact_recording(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_model(spark, source_dir, "fact_recording")
 
 
+def build_fact_participation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact table of who took part in which session."""
+    return _write_model(spark, source_dir, "fact_participation")
+
+
 def _view(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return publish_view(getattr(Models.from_source(spark, source_dir), name), name)
 

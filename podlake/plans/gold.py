@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podlake.functions import nullable_key, seconds_between
 from podlake.plans.silver import clock
 
 # Plan names and the tier each maps to; any other plan value is "Free".
@@ -92,3 +93,24 @@ def fact_recording(stg_recordings: DataFrame, as_of: dt.datetime) -> DataFrame:
         "participant_count", "storage_mb",
         duration_bucket(F.col("duration_seconds")).alias("duration_bucket"),
         "started_at", "ended_at", "silver_loaded_at", clock(as_of).alias("gold_loaded_at"))
+
+
+def fact_participation(stg_participants: DataFrame, fact: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """One row per participant of a session, with the session's keys and the seconds spent inside the session.
+
+    ``person_sk`` is the account, or the address of a guest without one, so a
+    guest keeps one key across sessions. Participants of sessions that the fact
+    lacks stay, without the session's columns. The fact has one row per session,
+    so a webinar with a large audience is split over many tasks by the join.
+    """
+    sessions = fact.select("recording_sk", "studio_sk", "host_user_sk", "date_key", "recording_type", "started_at", "ended_at")
+    times = ("joined_at", "left_at", "started_at", "ended_at")
+    stay = F.greatest(seconds_between(F.greatest("joined_at", "started_at"), F.least("left_at", "ended_at")), F.lit(0))
+    complete = F.lit(True)
+    for c in times:
+        complete = complete & F.col(c).isNotNull()
+    return (stg_participants.join(sessions, "recording_sk", "left")
+            .select("participant_sk", "recording_sk", "studio_sk", "host_user_sk", "date_key", "user_sk",
+                    F.coalesce("user_sk", nullable_key("guest_email")).alias("person_sk"), "participant_role",
+                    "recording_type", "joined_at", "left_at", F.when(complete, stay).cast("long").alias("attended_seconds"),
+                    clock(as_of).alias("gold_loaded_at")))

@@ -31,7 +31,8 @@ SILVER = {
 
 #: Natural keys of the stored tables that have one.
 KEYS = {**{table: key for table, (_, key, _) in SILVER.items()},
-        "fact_recording": "recording_nk", "dim_user": "user_nk", "dim_studio": "studio_nk"}
+        "fact_recording": "recording_nk", "fact_participation": "participant_sk",
+        "dim_user": "user_nk", "dim_studio": "studio_nk"}
 
 
 def winners_table(raw_table: str) -> str:

@@ -69,6 +69,10 @@ class Models:
     def fact_recording(self) -> DataFrame:
         return gold.fact_recording(self.stg_recordings, self.as_of)
 
+    @cached_property
+    def fact_participation(self) -> DataFrame:
+        return gold.fact_participation(self.stg_participants, self.fact_recording, self.as_of)
+
     @cached_property
     def kpi_monthly_recording_activity(self) -> DataFrame:
         return kpi.monthly_recording_activity(self.fact_recording, self.dim_date)

@@ -29,8 +29,8 @@ BUSINESS_TIME = {
 }
 
 
-def winners_sql(table: str, where: str = "true") -> str:
-    """Winning version per raw_id, with version count and business time."""
+def winners_sql(table: str, where: str = "true", rows: str | None = None) -> str:
+    """Winning version per raw_id of a landing table (or of ``rows`` of its form), with version count and business time."""
     rest = ", ".join(f"{c} desc nulls last" for c in _REST[table])
     return f"""
 select * exclude (_pos) from (
@@ -38,7 +38,7 @@ select * exclude (_pos) from (
     count(*) over (partition by raw_id) as _versions,
     row_number() over (partition by raw_id order by {BUSINESS_TIME[table]} desc nulls last,
       _loaded_at desc, _filename desc, {rest}) as _pos
-  from {table} where raw_id is not null and ({where})
+  from {rows or table} where raw_id is not null and ({where})
 ) where _pos = 1"""
 
 
@@ -61,7 +61,7 @@ select {sk('raw_id')} as studio_sk, raw_id as studio_nk, {sk('user_id')} as user
 from ({winners_sql('raw_studios')})"""
 
 
-def stg_recordings_sql(as_of: str = AS_OF) -> str:
+def stg_recordings_sql(as_of: str = AS_OF, rows: str | None = None) -> str:
     seconds = f"coalesce({num('duration_seconds')}, {secs(ts('started_at'), ts('ended_at'))})"
     return f"""
 select {sk('raw_id')} as recording_sk, raw_id as recording_nk, {sk('studio_id')} as studio_sk,
@@ -75,7 +75,7 @@ select {sk('raw_id')} as recording_sk, raw_id as recording_nk, {sk('studio_id')}
   {dec('storage_mb')} as storage_mb,
   cast(strftime(cast({ts('started_at')} as date), '%Y%m%d') as integer) as date_key,
   _loaded_at as bronze_loaded_at, {as_of} as silver_loaded_at
-from ({winners_sql('raw_recordings')}) where status = 'completed'"""
+from ({winners_sql('raw_recordings', rows=rows)}) where status = 'completed'"""
 
 
 def stg_participants_sql(as_of: str = AS_OF) -> str:
