@@ -17,12 +17,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podlake.llm.wordcodes import WordEncoder, text_slices
 
+#: Distinct words that go to the tokenizer in one string.
+JOINED_WORDS = 64
+
 BLOCK_SCHEMA = ("shard int, block int, width int, first_id long, n_ids long, "
                 "doc_ids array<long>, offsets array<long>, packed binary")
 
@@ -50,33 +54,40 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
     return ((windows[bits >> 3] >> (bits & 7).astype(np.uint64)) & mask).astype(np.uint32)
 
 
+class _JoinedWords(WordEncoder):
+    """Encodes distinct words in strings of many: an id that begins with a space opens each word."""
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_str(tokenizer)
+        kind = json.loads(tokenizer)["pre_tokenizer"]
+        self.by_word = kind["type"] == "ByteLevel" and kind["use_regex"] and not kind["add_prefix_space"]
+        pieces = {i: p for p, i in library.get_vocab().items()}
+        self.spaced = np.array([pieces.get(i, "").startswith("Ġ") for i in range(max(pieces) + 1)])
+        encode = lambda strings: [x.ids for x in library.encode_batch_fast(strings, add_special_tokens=False)]
+        super().__init__(encode, " ", False, lambda word: self.by_word)
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        trimmed = pc.equal(pc.utf8_trim_whitespace(words), words)
+        usual = pc.and_(pc.and_(trimmed, pc.not_equal(words, "")), self.by_word)
+        regular = usual.to_numpy(zero_copy_only=False)
+        lengths = np.zeros(len(words), np.int64)
+        chosen = words.filter(usual)
+        if not len(chosen):
+            return np.zeros(0, np.int32), lengths, ~regular
+        runs = pa.ListArray.from_arrays(pa.array([*range(0, len(chosen), JOINED_WORDS), len(chosen)], pa.int32()), chosen)
+        joined = pc.binary_join(runs, pa.scalar(" ", chosen.type)).to_pylist()
+        flat = np.concatenate([np.array(ids, np.int32) for ids in self.encode_many([" " + run for run in joined])])
+        lengths[regular] = np.diff(np.flatnonzero(self.spaced[flat]), append=len(flat))
+        return flat, lengths, ~regular
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> WordEncoder:
     """One encoder per Python worker, kept from task to task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    library = Tokenizer.from_str(tokenizer)
-    kind = json.loads(tokenizer)["pre_tokenizer"]
-    by_word = kind["type"] == "ByteLevel" and kind["use_regex"] and not kind["add_prefix_space"]
-
-    pieces = {i: p for p, i in library.get_vocab().items()}
-    spaced = np.array([pieces.get(i, "").startswith("Ġ") for i in range(max(pieces) + 1)])
-
-    def encode(strings: list[str]) -> list[np.ndarray]:
-        """Words that bring their space are encoded in strings of many; an id with a leading space opens each."""
-        if not strings or not all(s[:1] == " " and " " not in s[1:] for s in strings):
-            return [x.ids for x in library.encode_batch_fast(strings, add_special_tokens=False)]
-        joined = ["".join(strings[k:k + 64]) for k in range(0, len(strings), 64)]
-        ids = np.concatenate([x.ids for x in library.encode_batch_fast(joined, add_special_tokens=False)])
-        edges = [*np.flatnonzero(spaced[ids]).tolist(), len(ids)]
-        ids = ids.tolist()
-        return [ids[a:b] for a, b in zip(edges, edges[1:])]
-
-    def regular(word: str) -> bool:
-        return by_word and word != "" and not word[0].isspace() and not word[-1].isspace()
-
-    return WordEncoder(encode, " ", False, regular)
+    return _JoinedWords(tokenizer)
 
 
 def write_packed(docs: DataFrame, tokenizer: str, end_id: int, path: str, shards: int,

@@ -70,6 +70,14 @@ class WordEncoder:
         known.update(zip(usual, self.encode_many([self.prefix + w for w in usual])))
         return [known[w] for w in words]
 
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Flat ids of distinct words, how many each has, and which words are not regular (and have none)."""
+        table = self._table(words.to_pylist())
+        odd_word = np.fromiter((x is None for x in table), bool, len(table))
+        ids = [x if x is not None else () for x in table]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter((i for x in ids for i in x), np.int32, int(lengths.sum())), lengths, odd_word
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of all texts (null: empty), and where each text's ids begin (one offset more than texts)."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -78,19 +86,17 @@ class WordEncoder:
         borders = borders - borders[0]
         coded = words.flatten().dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
-        table = self._table(coded.dictionary.to_pylist())
-        odd_word = np.fromiter((x is None for x in table), bool, len(table))
-        ids = [x if x is not None else () for x in table]
+        flat, lengths, odd_word = self.encode_words(coded.dictionary)
         if not self.first_alike:
             first = codes[borders[:-1]]
             kinds, place = np.unique(first, return_inverse=True)
-            codes[borders[:-1]] = len(ids) + place
+            codes[borders[:-1]] = len(lengths) + place
             odd_word = np.concatenate([odd_word, odd_word[kinds]])
-            ids += self.encode_many(coded.dictionary.take(pa.array(kinds)).to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+            opening = self.encode_many(coded.dictionary.take(pa.array(kinds)).to_pylist())
+            lengths = np.concatenate([lengths, np.fromiter(map(len, opening), np.int64, len(opening))])
+            flat = np.concatenate([flat, *(np.asarray(x, np.int32) for x in opening)])
         odd = np.add.reduceat(odd_word[codes], borders[:-1]) > 0 if len(codes) else np.zeros(0, bool)
         odd &= pc.binary_length(texts).to_numpy() > 0
-        flat = np.fromiter((i for x in ids for i in x), np.int32, int(lengths.sum()))
         starts = np.cumsum(lengths) - lengths
         counts = np.add.reduceat(lengths[codes], borders[:-1]) if len(codes) else np.zeros(0, np.int64)
         empty = pc.equal(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
