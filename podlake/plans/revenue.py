@@ -44,30 +44,33 @@ def mrr_month_end_series(stg_subscriptions: DataFrame, first_end: dt.date,
                          last_end: dt.date) -> DataFrame:
     """MRR, live subscriptions and paying accounts at every month end.
 
-    Each subscription is expanded to the month ends it is live at (at most the
-    history's length), counted per month end, and joined to the month-end
-    spine so months with nothing live appear with zeros.
+    A subscription counts as one change in its first month and one after its
+    last, however long it runs. Changes are summed per account and month before
+    they are run up, first to see when an account starts or stops paying, then
+    over the months of the spine, so months with nothing live appear with zeros.
     """
-    spark = stg_subscriptions.sparkSession
     live = stg_subscriptions.where(F.col("start_date").isNotNull()
                                    & (F.col("end_date").isNotNull() | F.col("is_active")))
     lo = F.greatest(F.last_day("start_date"), F.lit(first_end))
     hi = F.least(F.coalesce(_last_month_end_on_or_before(F.col("end_date")), F.lit(last_end)),
                  F.lit(last_end))
-    spans = live.select("user_sk", "mrr_usd_normalised", lo.alias("lo"), hi.alias("hi")).where(
-        F.col("lo") <= F.col("hi"))
-    at_ends = spans.select("user_sk", "mrr_usd_normalised", F.explode(
-        F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr(MONTH))).alias("m"))
-    per_end = (at_ends.groupBy(F.last_day("m").alias("month_end"))
-               .agg(F.count(F.lit(1)).alias("active_subscriptions"),
-                    F.countDistinct(F.when(F.col("mrr_usd_normalised") > 0, F.col("user_sk")))
-                    .alias("paying_users"),
-                    F.sum("mrr_usd_normalised").alias("mrr_usd")))
-    return (month_end_spine(spark, first_end, last_end).join(per_end, "month_end", "left")
-            .select("month_end",
-                    F.coalesce("active_subscriptions", F.lit(0)).cast("bigint").alias("active_subscriptions"),
-                    F.coalesce("paying_users", F.lit(0)).cast("bigint").alias("paying_users"),
-                    F.coalesce("mrr_usd", F.lit(0)).cast("decimal(20,2)").alias("mrr_usd")))
+    change = lambda month_end, sign: F.struct(
+        month_end.alias("month_end"), F.lit(sign).alias("live"),
+        F.when(F.col("mrr_usd_normalised") > 0, F.lit(sign)).otherwise(0).alias("paid"),
+        (F.coalesce("mrr_usd_normalised", F.lit(0)) * sign).alias("mrr"))
+    changes = live.where(lo <= hi).select("user_sk", F.explode(F.array(
+        change(lo, 1), change(F.last_day(F.date_add(hi, 1)), -1))).alias("c")).select("user_sk", "c.*")
+    monthly = changes.groupBy("user_sk", "month_end").agg(*[F.sum(c).alias(c) for c in ("live", "paid", "mrr")])
+    running = F.sum("paid").over(Window.partitionBy("user_sk").orderBy("month_end"))
+    turned = (running > 0).cast("int") - (running - F.col("paid") > 0).cast("int")
+    per_end = monthly.withColumn("turned", turned).groupBy("month_end").agg(
+        *[F.sum(c).alias(c) for c in ("live", "turned", "mrr")])
+    so_far = Window.orderBy("month_end")  # one row a month
+    up_to = lambda column, kind: F.coalesce(F.sum(column).over(so_far), F.lit(0)).cast(kind)
+    return (month_end_spine(stg_subscriptions.sparkSession, first_end, last_end).join(per_end, "month_end", "left")
+            .select("month_end", up_to("live", "bigint").alias("active_subscriptions"),
+                    up_to("turned", "bigint").alias("paying_users"),
+                    up_to("mrr", "decimal(20,2)").alias("mrr_usd")))
 
 
 def mrr_movements_monthly(stg_subscriptions: DataFrame, first_end: dt.date,
