@@ -27,10 +27,13 @@ from podlake.sources.tables import TableStore
 
 def landing_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landing folder of Parquet files read as a stream with the table's declared schema."""
+    """A landing folder of Parquet files read as a stream with the table's declared schema.
+
+    ``file_glob`` picks what belongs to the table by name: files, or folders with the table's files in them.
+    """
     reader: DataStreamReader = spark.readStream.schema(raw_schema(table))
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        folder = f"{folder.rstrip('/')}/{{{file_glob}}}"  # in braces even a plain name is a pattern, which may match a file
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -179,6 +179,19 @@ def test_landing_stream_lands_every_row_once(spark, scratch):
     assert collect_rows(got)[1] == collect_rows(want)[1]
 
 
+def _as_folders(spark, folder):
+    """Landing tables that are folders of several files each."""
+    for table, rows in read_landing(spark, data_dir("sf0.001")).by_name().items():
+        rows.repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return Models.from_source(spark, folder)
+
+
+def test_history_streams_from_a_table_that_is_a_folder(spark, scratch):
+    models = _as_folders(spark, scratch)
+    assert collect_rows(jobs.stream_snapshot_users_scd2(spark, scratch))[1] == collect_rows(
+        history.snapshot_users_scd2(models.landing.users))[1]
+
+
 def test_text_exports_land_once_with_damaged_records_apart(spark, scratch):
     """The export files are made up: quoted commas, quotes, line breaks and blanks, and two damaged records."""
     header = "raw_id,user_id,plan_type,billing_cycle,mrr_usd,start_date,end_date,cancellation_reason\n"
