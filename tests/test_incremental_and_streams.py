@@ -192,6 +192,11 @@ def test_history_streams_from_a_table_that_is_a_folder(spark, scratch):
         history.snapshot_users_scd2(models.landing.users))[1]
 
 
+def test_participants_stream_from_a_table_that_is_a_folder(spark, scratch):
+    models = _as_folders(spark, scratch)
+    assert collect_rows(jobs.stream_upsert_stg_participants(spark, scratch))[1] == collect_rows(models.stg_participants)[1]
+
+
 def test_text_exports_land_once_with_damaged_records_apart(spark, scratch):
     """The export files are made up: quoted commas, quotes, line breaks and blanks, and two damaged records."""
     header = "raw_id,user_id,plan_type,billing_cycle,mrr_usd,start_date,end_date,cancellation_reason\n"
