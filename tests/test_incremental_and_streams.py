@@ -197,6 +197,14 @@ def test_participants_stream_from_a_table_that_is_a_folder(spark, scratch):
     assert collect_rows(jobs.stream_upsert_stg_participants(spark, scratch))[1] == collect_rows(models.stg_participants)[1]
 
 
+def test_sessions_stream_from_a_table_that_is_a_folder(spark, scratch):
+    models = _as_folders(spark, scratch)
+    assert collect_rows(jobs.stream_upsert_stg_recordings(spark, scratch))[1] == collect_rows(models.stg_recordings)[1]
+    assert collect_rows(jobs.land_raw_recordings(spark, scratch))[1] == collect_rows(models.landing.recordings)[1]
+    assert jobs.stream_load_volume_hourly(spark, scratch).agg(F.sum("rows_landed")).first()[0] == sum(
+        rows.count() for rows in models.landing.by_name().values())
+
+
 def test_text_exports_land_once_with_damaged_records_apart(spark, scratch):
     """The export files are made up: quoted commas, quotes, line breaks and blanks, and two damaged records."""
     header = "raw_id,user_id,plan_type,billing_cycle,mrr_usd,start_date,end_date,cancellation_reason\n"
