@@ -48,6 +48,17 @@ def person_identities(raw_users: DataFrame, raw_participants: DataFrame) -> Data
     return known.join(sizes, "owner").select("kind", "identity", F.col("owner").alias("person_id"), "accounts", "addresses").unionByName(alone)
 
 
+def _flagged(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
+    """The rows with ``flag`` true where ``column`` is one of the distinct ``keys``, else null.
+
+    Rows without a value, such as the many participants without an account, are spread by a hash of their own.
+    """
+    own = F.coalesce(column, F.xxhash64("raw_id", "_filename").cast("string"))
+    wanted = keys.select(F.lit(False).alias("_missing"), F.col(keys.columns[0]).alias("_key"), F.lit(True).alias(flag))
+    return rows.withColumn("_missing", F.isnull(column)).withColumn("_key", own).join(wanted, ["_missing", "_key"], "left").drop(
+        "_missing", "_key")
+
+
 def without_personal_data(landing: Landing, accounts: DataFrame) -> dict[str, DataFrame]:
     """The landing tables with the personal data of some accounts set to null, in every version and repetition.
 
@@ -57,16 +68,15 @@ def without_personal_data(landing: Landing, accounts: DataFrame) -> dict[str, Da
     """
     accounts = accounts.distinct()
     tables = landing.by_name()
-    flagged = lambda keys, key, flag: keys.select(F.col(keys.columns[0]).alias(key)).withColumn(flag, F.lit(True))
     addresses = landing.users.join(accounts, "raw_id", "left_semi").select(address("email").alias("address")).where(
         "address is not null").distinct()
     cleaned = {}
     for table, (account, columns) in PERSONAL.items():
         rows = tables[table]
-        marked = rows.join(flagged(accounts, account, "_erase"), account, "left")
+        marked = _flagged(rows, account, accounts, "_erase")
         erase = F.col("_erase").isNotNull()
         if table == "raw_participants":
-            marked = marked.withColumn("_address", address("guest_email")).join(flagged(addresses, "_address", "_known"), "_address", "left")
+            marked = _flagged(marked.withColumn("_address", address("guest_email")), "_address", addresses, "_known")
             erase = erase | F.col("_known").isNotNull()
         cleaned[table] = marked.select(*[F.when(~erase, F.col(c)).alias(c) if c in columns else F.col(c) for c in rows.columns])
     return cleaned
