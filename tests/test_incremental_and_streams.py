@@ -179,6 +179,24 @@ def test_landing_stream_lands_every_row_once(spark, scratch):
     assert collect_rows(got)[1] == collect_rows(want)[1]
 
 
+def test_replaced_folders_go_once_no_part_of_them_is_current(spark, scratch):
+    rows = spark.createDataFrame([(f"k{i}", i) for i in range(100)], "k string, v int")
+    folders = lambda: len(os.listdir(os.path.join(scratch, "t")))
+    TableStore(spark, scratch, parts=4).write("t", rows, key="k")
+    store = TableStore(spark, scratch, parts=4)
+    for parts in ([0, 1], [0], [0, 1, 2], [3]):
+        store.write("t", rows.where(store.part_of("k").isin(parts)), key="k", parts=parts)
+    store = store.reopened()
+    store.drop_replaced()
+    assert folders() == 3  # the first one was made by an earlier run and stays
+    assert sorted(r.v for r in store.read("t").collect()) == list(range(100))
+    store.write("t", rows, key="k")
+    store.write("t", rows, key="k", parts=[0, 1, 2, 3])
+    store.drop_replaced()
+    assert folders() == 2
+    assert sorted(r.v for r in TableStore(spark, scratch, parts=4).read("t").collect()) == list(range(100))
+
+
 def _as_folders(spark, folder):
     """Landing tables that are folders of several files each."""
     for table, rows in read_landing(spark, data_dir("sf0.001")).by_name().items():
