@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from podlake.plans import identities
 from podlake.sources.raw import Landing, read_landing
 
@@ -38,3 +40,19 @@ def test_erasure_reaches_every_version_and_nothing_is_left_to_erase(spark, scrat
     assert sorted(r.email or "" for r in copy.users.collect()) == ["", "", "", " \n", " Y@e.org\t", "lost@e.org", "x@e.org"]
     again = identities.erase_accounts(copy, accounts, f"{scratch}/second").collect()
     assert all(r.values_erased == 0 for r in again)
+
+
+def test_rows_without_an_account_are_spread_over_the_tasks(spark):
+    rows = spark.range(400).selectExpr("cast(id as string) raw_id", "'f' _filename", "if(id = 7, 'u1', null) user_id")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = identities._flagged(rows, "user_id", spark.createDataFrame([("u1",)], "raw_id string"), "erase").withColumn(
+            "task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [r.raw_id for r in found if r.erase] == ["7"] and len(found) == 400
+    assert len({r.task for r in found}) == 8
