@@ -143,7 +143,7 @@ class TableStore:
         if changed is not None:
             changed.write.parquet(f"{self.root}/_changes/{name}/{folder}")
         path = f"{self.root}/{name}/_version={folder}"
-        rows.write.partitionBy("_part").parquet(path)
+        rows.write.partitionBy("_part").option("compression", "zstd").parquet(path)
         self._written.add(path)
         self.failing_rows.pop(name, None)
         if conditions:

@@ -127,6 +127,7 @@ def test_stored_parts_replace_only_themselves(spark, scratch):
     assert again.read("t").where("v < 0").count() == again.read("t", touched).count() > 0
     assert again.read("t", version=1).where("v < 0").count() == 0
     assert [r.id for r in again.changed_since("t", 1).collect()] == ["k7"]
+    assert all(".zstd." in file for file in again.read("t").inputFiles())
     assert again.changed_since("t", 0) is None and again.changed_since("t", 2).count() == 0
 
 
