@@ -119,7 +119,8 @@ def subscription_overlaps(stg_subscriptions: DataFrame) -> DataFrame:
     A pair is found in the month where its overlap starts, which is the later
     subscription's start month: every subscription is matched only against
     the subscriptions of the same account covering that month, never against
-    all of the account's subscriptions.
+    all of the account's subscriptions. Neither side is broadcast: a small file
+    can hold many subscriptions, and each has a row for every month it covers.
     """
     # An inactive subscription without an end date ended on an unknown day and covers none.
     dated = F.col("start_date").isNotNull() & (F.col("end_date").isNotNull() | F.col("is_active"))
@@ -140,7 +141,7 @@ def subscription_overlaps(stg_subscriptions: DataFrame) -> DataFrame:
         F.trunc("start_date", "month").alias("month"))
     later = (F.col("b_start") > F.col("a_start")) | (
         (F.col("b_start") == F.col("a_start")) & (F.col("b_sk") > F.col("a_sk")))
-    pairs = (covering.join(starting, ["user_sk", "month"])
+    pairs = (covering.hint("merge").join(starting, ["user_sk", "month"])
              .where(later & (F.col("b_start") <= F.col("a_end"))))
     both_open = F.col("a_open") & F.col("b_open")
     overlap_end = F.when(~both_open, F.least("a_end", "b_end"))
