@@ -40,6 +40,25 @@ def _union_find(pairs):
     return {n: (min(ms), len(ms)) for ms in comps.values() for n in ms}
 
 
+def _counted(df, seen):
+    """The rows of ``df``, each counted in ``seen`` whenever it is computed."""
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema)
+
+
+def test_components_compute_their_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    rows = spark.createDataFrame([("a", "g1"), ("b", "g1"), ("b", "g2"), ("c", "g2"), ("d", "g3"), ("e", None), ("f", None)],
+                                 "node string, group string")
+    got = {r.node: r.component for r in bipartite_components(_counted(rows, seen), "node", "group").collect()}
+    assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e", "f": "f"}
+    assert seen.value == 7
+
+
 def test_components_on_a_chain(spark):
     # A chain a-b-c-d through groups, plus a loner; made up for the test.
     pairs = [("d", "g1"), ("c", "g1"), ("c", "g2"), ("b", "g2"), ("b", "g3"), ("a", "g3"), ("z", "g9")]
