@@ -99,6 +99,13 @@ def _dense_pagerank(edges, damping=0.85):
     return {node: r[i] for node, i in idx.items()}
 
 
+def test_pagerank_computes_its_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "a", 1)], "src string, dst string, weight long")
+    assert pagerank(_counted(edges, seen)).count() == 3
+    assert seen.value == 3
+
+
 def test_pagerank_on_a_small_graph(spark):
     edges = [("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("a", "c", 3), ("d", "c", 1)]
     df = spark.createDataFrame(edges, "src string, dst string, weight bigint")
