@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from podlake.llm import cross_entropy
+from podlake.llm import cross_entropy, passages
 from podlake.llm.cross_entropy import score_documents
 from podlake.llm.passages import shared_passages
 
@@ -112,5 +112,32 @@ def test_passages_of_little_more_than_fifty_words_are_covered_to_their_borders(s
     assert found[501].shared_words == 0
 
 
+@pytest.mark.parametrize("few", [0, 8])
+def test_every_two_similar_paragraphs_lie_in_one_cluster(spark, monkeypatch, few):
+    monkeypatch.setattr(passages, "FEW", few)  # with 0 all are compared block by block
+    draw = random.Random(4)
+    noise = lambda n: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
+    phrase = noise(9)  # stands in every text, so that unlike paragraphs share its words
+    texts = []
+    for _ in range(25):  # made-up texts in four versions with single words changed
+        text = noise(50) + phrase + noise(50) + phrase + noise(30)
+        texts += [[draw.choice("xyz") if draw.random() < 0.06 else word for word in text] for _ in range(4)]
+    docs = spark.createDataFrame([(k, k, " ".join(text)) for k, text in enumerate(texts)], "doc long, doc_id long, text string")
+    parts = passages._cut(docs, 0.8).persist()
+    own = {}
+    for r in parts.collect():
+        words = texts[r.doc][r.start:r.start + r.n]
+        own[r.content] = {tuple(words[k:k + 5]) for k in range(r.n - 4)}
+    cluster, linked = {content: content for content in own}, set()
+    for a in sorted(own):
+        for b in own:
+            if a < b and len(own[a] & own[b]) >= 0.8 * len(own[a] | own[b]):
+                linked |= {a, b}
+                low, high = sorted((cluster[a], cluster[b]))
+                cluster = {content: low if of == high else of for content, of in cluster.items()}
+    assert len(linked) > 50
+    assert {r.content: r.cluster for r in passages._linked(docs, parts, 0.8).collect()} == {content: cluster[content] for content in linked}
+
+
 def test_passages_of_an_empty_table(spark):
     assert shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
