@@ -8,14 +8,15 @@ import os
 from pyspark.sql import functions as F
 
 from podlake.plans import warehouse
-from podlake.plans.models import StoredModels
+from podlake.plans.models import CheckpointedModels, StoredModels
 from podlake.plans.quality import RULES, quality_report, tables_of
 from podlake.session import run_clock
-from podlake.sources.raw import read_landing
+from podlake.sources.raw import RAW_TABLES, Landing, read_landing
 from podlake.sources.tables import TableStore
 from podlake.testing import collect_rows
 
 from conftest import data_dir
+from rawrows import at, raw
 
 STAMPS = ("silver_loaded_at", "gold_loaded_at", "dwh_updated_at")
 
@@ -66,3 +67,10 @@ def test_second_run_of_a_day_equals_a_rebuild(spark, scratch):
         a, b = updated.read(name), rebuilt.read(name)
         drop = [c for c in STAMPS if c in a.columns]
         assert collect_rows(a.drop(*drop))[1] == collect_rows(b.drop(*drop))[1], name
+
+
+def test_the_test_suite_reads_only_the_columns_that_a_rule_needs(spark):
+    landing = Landing(*(raw(spark, table, [{"raw_id": "a"}]) for table in RAW_TABLES))
+    accounts = CheckpointedModels(spark, landing, at(24)).stg_users
+    plan = accounts.groupBy("user_sk").count()._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<user_sk:string>" in plan
