@@ -40,20 +40,20 @@ def winners_table(raw_table: str) -> str:
     return f"latest_{raw_table}"
 
 
-def take_rows(store: TableStore, raw_table: str, rows: DataFrame, whole: bool = False) -> None:
+def take_rows(store: TableStore, raw_table: str, rows: DataFrame, as_of: dt.datetime, whole: bool = False) -> None:
     """Let landed rows compete with the stored winners of their ids.
 
     Taking rows again changes nothing. ``whole`` says that ``rows`` are all there are, so the winners start afresh.
     """
     name = winners_table(raw_table)
-    rows = rows.where(F.col("raw_id").isNotNull())
+    rows = rows.where(F.col("raw_id").isNotNull()).withColumn(silver.TAKEN_AT, silver.clock(as_of))
     touched = rows.groupBy(store.part_of("raw_id").alias("part")).agg(F.max("_loaded_at").alias("newest")).collect()
     newest = max([r.newest for r in touched] + [t for t in [store.loaded_until(name)] if t], default=None)
     if whole or not store.exists(name):
         store.write(name, silver.winning_versions(rows, raw_table), key="raw_id", loaded_until=newest)
     elif touched:
         parts = [r.part for r in touched]
-        store.write(name, silver.winning_versions(store.read(name, parts).unionByName(rows), raw_table), key="raw_id", parts=parts,
+        store.write(name, silver.winning_versions(rows.unionByName(store.read(name, parts), allowMissingColumns=True), raw_table), key="raw_id", parts=parts,
                     changed=rows.select(F.col("raw_id").alias("id")).distinct(), loaded_until=newest)
 
 
@@ -64,25 +64,29 @@ def catch_up(store: TableStore, target: str, source: str, source_key: str, deriv
     Changed keys are derived anew. One that no longer gives a row leaves the
     target only with ``retract``. ``refresh`` is applied to all other rows. The
     target's own log also gets the former values of the ``log`` columns.
+
+    With ``retract`` the target holds just what its source gives, so parts with a
+    changed key are derived whole: no row is moved to find out which ones stay.
+    Silver rows keep the stamp of the run that took them in; the fact's rows get that of the run that wrote their part.
     """
     key, position = KEYS[target], store.position(target, source)
     done = {source: store.version(source)}
     changed = store.changed_since(source, position)
     if changed is None:
         return store.write(target, derive(store.read(source)), key=key, positions=done)
-    changed = changed.select("id").distinct()
     parts = list(range(store.parts)) if refresh else store.touched_parts(changed, "id")
     if not parts:
         return store.read(target)
-    same = lambda column: changed.select(F.col("id").alias(column))
-    fresh = derive(store.read(source, parts).join(same(source_key), source_key, "left_semi"))
+    changed = changed.select("id").distinct()
     old = store.read(target, parts)
-    kept = old.join(same(key) if retract else fresh.select(key), key, "left_anti")
-    if refresh:
-        kept = refresh(kept)
+    if retract:
+        rows = derive(store.read(source, parts))
+    else:
+        fresh = derive(store.read(source, parts).join(changed.select(F.col("id").alias(source_key)), source_key, "left_semi"))
+        kept = old.join(fresh.select(key), key, "left_anti")
+        rows = (refresh(kept) if refresh else kept).select(*fresh.columns).unionByName(fresh)
     former = old.select(F.col(key).alias("id"), *log)
-    return store.write(target, kept.select(*fresh.columns).unionByName(fresh), key=key, parts=parts,
-                       changed=changed.join(former, "id", "left") if log else changed, positions=done)
+    return store.write(target, rows, key=key, parts=parts, changed=changed.join(former, "id", "left") if log else changed, positions=done)
 
 
 def upsert_silver(store: TableStore, table: str, raw: DataFrame, as_of: dt.datetime,
@@ -92,7 +96,7 @@ def upsert_silver(store: TableStore, table: str, raw: DataFrame, as_of: dt.datet
     The subscriptions' active flag depends on the run date and is refreshed on every row.
     """
     raw_table = SILVER[table][0]
-    take_rows(store, raw_table, raw if rebuild else newer_than(raw, store.loaded_until(winners_table(raw_table))), whole=rebuild)
+    take_rows(store, raw_table, raw if rebuild else newer_than(raw, store.loaded_until(winners_table(raw_table))), as_of, whole=rebuild)
     return follow_winners(store, table, as_of, retract)
 
 

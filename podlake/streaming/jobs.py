@@ -72,7 +72,7 @@ def stream_upsert(stream: DataFrame, table: str, store: TableStore, checkpoint:
     ``then`` is called after every merge, for tables that follow this one.
     """
     def merge(batch: DataFrame) -> None:
-        incremental.take_rows(store, incremental.SILVER[table][0], batch)
+        incremental.take_rows(store, incremental.SILVER[table][0], batch, as_of)
         incremental.follow_winners(store, table, as_of, retract)
         if then is not None:
             then()

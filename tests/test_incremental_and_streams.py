@@ -18,6 +18,7 @@ from podlake.streaming import jobs
 from podlake.testing import collect_rows
 
 from conftest import data_dir
+from rawrows import at, raw
 
 
 def test_merge_updates_inserts_and_never_deletes(spark):
@@ -95,6 +96,25 @@ def test_a_run_that_dies_between_silver_and_fact_loses_nothing(spark, scratch):
     assert collect_rows(fact.drop(*stamps))[1] == collect_rows(rebuilt.drop(*stamps))[1]
 
 
+def test_a_retracting_merge_moves_no_stored_rows(spark, scratch):
+    plans = {}
+
+    class Watched(TableStore):
+        def write(self, name, rows, *args, **how):
+            plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+            return super().write(name, rows, *args, **how)
+
+    store = Watched(spark, scratch)
+    landed = [("kept", "completed", 0), ("gone", "completed", 0.5), ("gone", "failed", 2), ("new", "completed", 2)]
+    sessions = raw(spark, "raw_recordings", [{"raw_id": key, "status": status, "_loaded_at": at(hour)} for key, status, hour in landed])
+    for limit in (at(1), at(3)):
+        incremental.upsert_silver(store, "stg_recordings", sessions.where(F.col("_loaded_at") < F.lit(limit)), limit, retract=True)
+        incremental.upsert_fact(store, limit, retract=True)
+    for name in ("stg_recordings", "fact_recording"):
+        assert "Exchange" not in plans[name], name
+        assert sorted((r.recording_nk, r.silver_loaded_at) for r in store.read(name).collect()) == [("kept", at(1)), ("new", at(3))]
+
+
 def test_a_merge_scans_only_newly_landed_rows(spark, scratch):
     raw = read_landing(spark, data_dir("odd")).users
     store = TableStore(spark, scratch)
